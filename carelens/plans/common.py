@@ -24,6 +24,11 @@ RETENTION_THRESHOLDS = ((90, CHURNED), (45, AT_RISK))
 
 APPOINTMENT_COLUMNS = ("patient_id", "therapist_id", "appointment_date", "status")
 
+# Risk levels shared by the attendance and progress risk reports.
+HIGH_RISK = "High Risk"
+MEDIUM_RISK = "Medium Risk"
+LOW_RISK = "Low Risk"
+
 
 def report(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Give a report of ClinicTables a ``run(spark, location)`` entry point."""

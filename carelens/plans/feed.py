@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carelens.functions.columns import canonical_status
 from carelens.operators.versions import version_history
 from carelens.plans.common import current_appointments, distinct_assignments, report
+from carelens.plans.sql_fragments import CURRENT_CTE, STATUS_SQL
 from carelens.schema import CANCELED, COMPLETED, NO_SHOW, TABLE_SCHEMAS
 from carelens.session import work_path
 from carelens.sources.sinks import write_extract
@@ -122,3 +123,66 @@ def register_clinic_views(spark: SparkSession, location: str) -> DataFrame:
                                MONTHLY_REVENUE_VIEW: monthly_revenue(t)})
     counts = [spark.sql(f"SELECT '{n}' AS name, count(*) AS row_count FROM {n}") for n in names]
     return reduce(DataFrame.unionAll, counts)
+
+
+# Reference SQL (DuckDB, tables registered under their own names) stating what the
+# reports above return; the tests compare each report with it.
+APPOINTMENT_CURRENT_SQL = f"""
+WITH {CURRENT_CTE},
+v AS (SELECT appointment_id, count(DISTINCT recorded_at) AS versions FROM appointments GROUP BY 1)
+SELECT cur.appointment_id, patient_id, therapist_id, appointment_date, status, recorded_at, versions
+FROM cur JOIN v ON v.appointment_id = cur.appointment_id
+"""
+
+CURRENT_APPOINTMENTS_SQL = f"""
+WITH {CURRENT_CTE}
+SELECT appointment_id, patient_id, therapist_id, appointment_date, status, recorded_at FROM cur
+"""
+
+OUTCOMES_PER_DAY_SQL = f"""
+WITH {CURRENT_CTE}
+SELECT CAST(appointment_date AS DATE) AS appointment_day, status, count(*) AS appointments FROM cur GROUP BY 1, 2
+"""
+
+APPOINTMENT_STATUS_HISTORY_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM appointments)
+SELECT appointment_id, CAST(row_number() OVER w AS INTEGER) AS version_number, {STATUS_SQL} AS status, patient_id,
+       therapist_id, appointment_date, recorded_at AS valid_from, lead(recorded_at) OVER w AS valid_to,
+       lead(recorded_at) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY appointment_id ORDER BY recorded_at)
+"""
+
+_OUTCOME = f"{STATUS_SQL} IN ('Completed', 'Canceled', 'No-show')"
+
+FEED_QUALITY_REPORT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM appointments),
+o AS (SELECT appointment_id, count(DISTINCT {STATUS_SQL}) FILTER (WHERE {_OUTCOME}) AS k FROM d GROUP BY 1)
+SELECT (SELECT count(*) FROM appointments) AS raw_rows,
+       (SELECT count(*) FROM appointments) - (SELECT count(*) FROM d) AS exact_repeats,
+       (SELECT count(DISTINCT appointment_id) FROM appointments) AS appointments,
+       (SELECT count(*) FROM (SELECT appointment_id FROM appointments GROUP BY 1
+                              HAVING count(DISTINCT recorded_at) > 1)) AS multi_version,
+       (SELECT count(*) FROM d WHERE recorded_at > appointment_date + INTERVAL 14 DAY) AS late_rows,
+       (SELECT count(*) FROM o WHERE k >= 2) AS outcome_changed
+"""
+
+UNASSIGNED_APPOINTMENTS_SQL = f"""
+WITH {CURRENT_CTE}
+SELECT appointment_id, patient_id, therapist_id, appointment_date, status FROM cur a
+WHERE NOT EXISTS (SELECT 1 FROM care_assignments c WHERE c.patient_id = a.patient_id AND c.therapist_id = a.therapist_id)
+"""
+
+LOAD_CLINIC_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLE_SCHEMAS)
+
+
+def _register_views_sql() -> str:
+    from carelens.plans.extracts import PATIENT_SESSIONS_SQL
+    from carelens.plans.revenue import MONTHLY_REVENUE_SQL
+
+    tables = "\nUNION ALL\n".join(f"SELECT '{n}' AS name, count(*) AS row_count FROM {n}" for n in TABLE_SCHEMAS)
+    return (f"{tables}\nUNION ALL\nSELECT 'vw_patient_sessions', count(*) FROM ({PATIENT_SESSIONS_SQL})"
+            f"\nUNION ALL\nSELECT 'vw_monthly_revenue', count(*) FROM ({MONTHLY_REVENUE_SQL})")
+
+
+REGISTER_CLINIC_VIEWS_SQL = _register_views_sql()

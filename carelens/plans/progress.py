@@ -22,9 +22,16 @@ from carelens.functions.columns import (
 from carelens.operators.bands import band_label
 from carelens.operators.ranking import leaderboard
 from carelens.operators.sequence import daily_sequence, first_last, steps_to_milestone
-from carelens.plans.common import current_appointments, report, sessions_with_appointments
-from carelens.plans.retention import HIGH_RISK, LOW_RISK, MEDIUM_RISK, MISSED_CLASS
 from carelens.operators.breakdown import status_breakdown
+from carelens.plans.common import (
+    HIGH_RISK,
+    LOW_RISK,
+    MEDIUM_RISK,
+    current_appointments,
+    report,
+    sessions_with_appointments,
+)
+from carelens.plans.sql_fragments import CURRENT_CTE, SCORE_SQL, half_up, mean, pct
 from carelens.schema import MISSED_STATUSES
 from carelens.sources.tables import ClinicTables
 
@@ -94,7 +101,7 @@ def patient_progress_change(t: ClinicTables) -> DataFrame:
 
 def _miss_rates(t: ClinicTables) -> DataFrame:
     cur = current_appointments(t, ("patient_id", "status"))
-    per = status_breakdown(cur, ["patient_id"], "status", MISSED_CLASS, total="_appts")
+    per = status_breakdown(cur, ["patient_id"], "status", {"missed": MISSED_STATUSES}, total="_appts")
     return per.select("patient_id", percent("missed", "_appts").alias("miss_rate"))
 
 
@@ -219,3 +226,135 @@ def demographic_segments(t: ClinicTables) -> DataFrame:
         F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt"))
     return out.select("age_group", "gender", "patient_count", rounded_mean("_sum", "_cnt").alias("avg_progress"),
                       percent("_missed", "_rows").alias("miss_rate"))
+
+
+# Reference SQL (DuckDB, tables registered under their own names) stating what the
+# reports above return; the tests compare each report with it.
+_MISSED = "status IN ('Canceled', 'No-show')"
+_ORDER = "date_completed NULLS FIRST, session_id"
+_ORDER_DESC = "date_completed DESC NULLS LAST, session_id DESC"
+
+_SESSIONS = f"""sc AS (
+    SELECT a.patient_id, a.therapist_id, s.session_id, s.date_completed, {SCORE_SQL} AS score
+    FROM therapy_sessions s JOIN cur a ON s.appointment_id = a.appointment_id)"""
+
+# Per patient with a session: count, first and last dates, first and last known scores.
+PROGRESS_CHANGE_CTE = f"""{_SESSIONS},
+known AS (SELECT patient_id, score, row_number() OVER (PARTITION BY patient_id ORDER BY {_ORDER}) AS rf,
+                 row_number() OVER (PARTITION BY patient_id ORDER BY {_ORDER_DESC}) AS rl
+          FROM sc WHERE score IS NOT NULL),
+agg AS (SELECT sc.patient_id, count(*) AS sessions, min(date_completed) AS first_date, max(date_completed) AS last_date
+        FROM sc JOIN patients p ON p.patient_id = sc.patient_id GROUP BY 1),
+progress_change AS (
+    SELECT agg.patient_id, agg.sessions, agg.first_date, agg.last_date, f.score AS first_score, l.score AS last_score,
+           l.score - f.score AS change
+    FROM agg LEFT JOIN known f ON f.patient_id = agg.patient_id AND f.rf = 1
+             LEFT JOIN known l ON l.patient_id = agg.patient_id AND l.rl = 1)"""
+
+PATIENT_PROGRESS_CHANGE_SQL = f"""
+WITH {CURRENT_CTE}, {PROGRESS_CHANGE_CTE}
+SELECT * FROM progress_change
+"""
+
+PROGRESS_TRAJECTORY_SQL = f"""
+WITH {CURRENT_CTE}, {_SESSIONS},
+o AS (SELECT sc.patient_id, p.name, sc.session_id, sc.date_completed, sc.score AS progress_score,
+             CAST(row_number() OVER w AS INTEGER) AS session_number, lag(sc.score) OVER w AS prev_score
+      FROM sc JOIN patients p ON p.patient_id = sc.patient_id
+      WINDOW w AS (PARTITION BY sc.patient_id ORDER BY sc.date_completed NULLS FIRST, sc.session_id))
+SELECT patient_id, name, session_id, session_number, date_completed, progress_score, prev_score,
+       CASE WHEN prev_score IS NULL THEN 'First Session' WHEN progress_score > prev_score THEN 'Improving'
+            WHEN progress_score = prev_score THEN 'Stable' ELSE 'Declining' END AS trend
+FROM o
+"""
+
+SPECIALTY_PROGRESS_SQL = f"""
+WITH {CURRENT_CTE}, {_SESSIONS},
+g AS (SELECT strftime(sc.date_completed, '%Y-%m') AS month, t.specialty, count(*) AS sessions,
+             sum(score) AS ss, count(score) AS sn
+      FROM sc JOIN therapists t ON t.therapist_id = sc.therapist_id
+      WHERE sc.date_completed IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT *, lag(ss) OVER w AS ps, lag(sn) OVER w AS pn FROM g WINDOW w AS (PARTITION BY specialty ORDER BY month))
+SELECT month, specialty, sessions, {mean('ss', 'sn')} AS avg_progress_score,
+       CASE WHEN pn > 0 AND sn > 0 THEN
+            CAST({half_up('(CAST(ss AS HUGEINT) * pn - CAST(ps AS HUGEINT) * sn) * 100', 'CAST(sn AS HUGEINT) * pn')} AS DOUBLE) / 100
+       END AS score_change
+FROM l
+"""
+
+_PAIR_SCORES = f"""
+pt AS (SELECT sc.patient_id, p.name, p.insurance_type, t.name AS therapist_name, t.specialty,
+              count(*) AS total_sessions, {mean('sum(score)', 'count(score)')} AS avg_score
+       FROM sc JOIN patients p ON p.patient_id = sc.patient_id JOIN therapists t ON t.therapist_id = sc.therapist_id
+       GROUP BY sc.patient_id, p.name, p.insurance_type, t.name, t.specialty),
+pc AS (SELECT patient_id, {pct(f'count(*) FILTER (WHERE {_MISSED})', 'count(*)')} AS miss_rate FROM cur GROUP BY 1)"""
+
+
+def _risk_case(flag_a: str) -> str:
+    a = f"coalesce({flag_a}, false)"
+    b = "coalesce(miss_rate > 25, false)"
+    return (f"CASE WHEN {a} AND {b} THEN 'High Risk' WHEN {a} OR {b} THEN 'Medium Risk' "
+            f"ELSE 'Low Risk' END")
+
+
+PATIENT_RISK_SQL = f"""
+WITH {CURRENT_CTE}, {_SESSIONS}, {_PAIR_SCORES},
+rc AS (SELECT patient_id, {mean('sum(score)', 'count(score)')} AS recent_avg_score FROM sc GROUP BY 1)
+SELECT pt.patient_id, name, insurance_type, therapist_name, specialty, total_sessions, avg_score, recent_avg_score,
+       miss_rate, {_risk_case('recent_avg_score < avg_score')} AS risk_level
+FROM pt JOIN rc ON rc.patient_id = pt.patient_id LEFT JOIN pc ON pc.patient_id = pt.patient_id
+"""
+
+PATIENT_RISK_RECENT_SQL = f"""
+WITH {CURRENT_CTE}, {_SESSIONS}, {_PAIR_SCORES},
+o AS (SELECT patient_id, score, row_number() OVER (PARTITION BY patient_id ORDER BY {_ORDER}) AS rf,
+             row_number() OVER (PARTITION BY patient_id ORDER BY {_ORDER_DESC}) AS rl FROM sc),
+er AS (SELECT patient_id,
+              {mean('sum(score) FILTER (WHERE rf <= 3)', 'count(score) FILTER (WHERE rf <= 3)')} AS early_avg_score,
+              {mean('sum(score) FILTER (WHERE rl <= 3)', 'count(score) FILTER (WHERE rl <= 3)')} AS recent_avg_score
+       FROM o GROUP BY 1)
+SELECT pt.patient_id, name, insurance_type, therapist_name, specialty, total_sessions, avg_score, early_avg_score,
+       recent_avg_score, miss_rate, {_risk_case('recent_avg_score < early_avg_score')} AS risk_level
+FROM pt JOIN er ON er.patient_id = pt.patient_id LEFT JOIN pc ON pc.patient_id = pt.patient_id
+"""
+
+THERAPIST_EFFECTIVENESS_SQL = f"""
+WITH {CURRENT_CTE}, {_SESSIONS},
+fl AS (SELECT patient_id, first(score ORDER BY {_ORDER}) AS fs, first(score ORDER BY {_ORDER_DESC}) AS ls
+       FROM sc GROUP BY 1),
+pairs AS (SELECT sc.patient_id, t.therapist_id, t.name AS therapist_name, t.specialty, count(*) AS n
+          FROM sc JOIN therapists t ON t.therapist_id = sc.therapist_id
+          GROUP BY 1, 2, 3, 4 HAVING count(*) >= 3),
+g AS (SELECT therapist_name, specialty, count(*) AS patients_treated, sum(fs) AS sf, count(fs) AS cf,
+             sum(ls) AS sl, count(ls) AS cl, sum(ls - fs) AS sg, count(ls - fs) AS cg, sum(n) AS sn
+      FROM pairs JOIN fl ON fl.patient_id = pairs.patient_id GROUP BY 1, 2)
+SELECT therapist_name, specialty, patients_treated, {mean('sf', 'cf')} AS avg_initial_score,
+       {mean('sl', 'cl')} AS avg_final_score, {mean('sg', 'cg')} AS avg_improvement,
+       {mean('sn', 'patients_treated', 1)} AS avg_sessions_per_patient,
+       CAST(rank() OVER (ORDER BY CASE WHEN cg > 0 THEN CAST(sg AS DOUBLE) / cg END DESC NULLS LAST) AS INTEGER)
+           AS effectiveness_rank
+FROM g
+"""
+
+SESSIONS_TO_MILESTONE_SQL = f"""
+WITH {CURRENT_CTE}, {_SESSIONS},
+n AS (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY {_ORDER}) AS num FROM sc),
+m AS (SELECT n.patient_id, t.specialty, min(num) AS ms
+      FROM n JOIN therapists t ON t.therapist_id = n.therapist_id JOIN patients p ON p.patient_id = n.patient_id
+      WHERE score >= 7 GROUP BY 1, 2)
+SELECT specialty, count(*) AS patients_reaching_7, {mean('sum(ms)', 'count(*)', 1)} AS avg_sessions_to_milestone,
+       CAST(min(ms) AS INTEGER) AS fastest, CAST(max(ms) AS INTEGER) AS slowest
+FROM m GROUP BY 1
+"""
+
+DEMOGRAPHIC_SEGMENTS_SQL = f"""
+WITH {CURRENT_CTE},
+r AS (SELECT p.patient_id, p.age, p.gender, a.status, {SCORE_SQL} AS score
+      FROM patients p JOIN cur a ON a.patient_id = p.patient_id
+           LEFT JOIN therapy_sessions s ON s.appointment_id = a.appointment_id)
+SELECT CASE WHEN age BETWEEN 18 AND 25 THEN '18-25' WHEN age BETWEEN 26 AND 35 THEN '26-35'
+            WHEN age BETWEEN 36 AND 45 THEN '36-45' WHEN age BETWEEN 46 AND 55 THEN '46-55' ELSE '56+' END AS age_group,
+       gender, count(DISTINCT patient_id) AS patient_count, {mean('sum(score)', 'count(score)')} AS avg_progress,
+       {pct(f'count(*) FILTER (WHERE {_MISSED})', 'count(*)')} AS miss_rate
+FROM r GROUP BY 1, 2
+"""

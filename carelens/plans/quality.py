@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import canonical_status
+from carelens.plans.sql_fragments import STATUS_SQL
 from carelens.schema import APPOINTMENT_STATUSES, SCORE_MAX, SCORE_MIN, TABLE_SCHEMAS
 from carelens.session import shared_dir, work_path
 from carelens.sources.tables import ClinicTables, load_tables
@@ -128,3 +129,48 @@ def validate_and_publish_tables(t: ClinicTables, path: str) -> DataFrame:
 def validate_and_publish(spark: SparkSession, location: str) -> DataFrame:
     """Validate the tables under ``location`` and publish them under the shared folder."""
     return validate_and_publish_tables(load_tables(spark, location), work_path(spark, "published"))
+
+
+# Reference SQL (DuckDB, tables registered under their own names) stating what the
+# checks above find; the tests compare the checks with it.
+_UNKNOWN_STATUS = (f"status IS NOT NULL AND {STATUS_SQL} NOT IN "
+                   "('Completed', 'Canceled', 'No-show', 'Scheduled', 'Rescheduled')")
+_CHECKS = {
+    "appointments": ("appointment_id", [
+        ("unknown_patient", "patient_id NOT IN (SELECT patient_id FROM patients)", "patient_id"),
+        ("unknown_therapist", "therapist_id IS NULL OR therapist_id NOT IN (SELECT therapist_id FROM therapists)",
+         "therapist_id"),
+        ("unknown_status", _UNKNOWN_STATUS, "status"),
+    ]),
+    "therapy_sessions": ("session_id", [
+        ("score_out_of_range", "progress_score IS NOT NULL AND progress_score NOT BETWEEN 1 AND 10", "progress_score"),
+    ]),
+    "invoices": ("billing_id", [
+        ("unknown_session", "session_id NOT IN (SELECT session_id FROM therapy_sessions)", "session_id"),
+        ("bad_amount", "amount IS NULL", "amount"),
+    ]),
+    "session_concerns": ("session_id", [
+        ("unknown_session", "session_id NOT IN (SELECT session_id FROM therapy_sessions)", "session_id"),
+        ("unknown_concern", "concern_id NOT IN (SELECT concern_id FROM concerns)", "concern_id"),
+    ]),
+}
+
+QUARANTINE_INVALID_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, {key} AS row_id, '{reason}' AS reason, CAST({col} AS VARCHAR) AS detail "
+    f"FROM {table} WHERE {cond}"
+    for table, (key, checks) in _CHECKS.items() for reason, cond, col in checks)
+
+
+def _validate_sql() -> str:
+    parts = []
+    for table in TABLE_SCHEMAS:
+        if table in _CHECKS:
+            bad = " OR ".join(f"({cond})" for _, cond, _ in _CHECKS[table][1])
+            parts.append(f"SELECT '{table}' AS table_name, count(*) AS rows_in, count(*) FILTER (WHERE NOT bad) AS rows_kept, "
+                         f"count(*) FILTER (WHERE bad) AS rows_quarantined FROM (SELECT ({bad}) AS bad FROM {table})")
+        else:
+            parts.append(f"SELECT '{table}', count(*), count(*), CAST(0 AS BIGINT) FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+VALIDATE_AND_PUBLISH_SQL = _validate_sql()

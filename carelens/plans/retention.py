@@ -22,11 +22,15 @@ from carelens.plans.common import (
     AS_OF,
     AT_RISK,
     CHURNED,
+    HIGH_RISK,
+    LOW_RISK,
+    MEDIUM_RISK,
     RETENTION_THRESHOLDS,
     current_appointments,
     distinct_assignments,
     report,
 )
+from carelens.plans.sql_fragments import CURRENT_CTE, mean, pct
 from carelens.schema import CANCELED, COMPLETED, MISSED_STATUSES, NO_SHOW
 from carelens.sources.tables import ClinicTables
 
@@ -127,11 +131,6 @@ def miss_rate_by_weekday_insurance(t: ClinicTables) -> DataFrame:
     return out.select("day_of_week", "insurance_type", "frequency", *counts, "miss_rate")
 
 
-HIGH_RISK = "High Risk"
-MEDIUM_RISK = "Medium Risk"
-LOW_RISK = "Low Risk"
-
-
 @report
 def attendance_risk(t: ClinicTables, high: float = 25, medium: float = 15) -> DataFrame:
     """Per patient: missed share of appointments and a risk level from the rounded rate."""
@@ -250,3 +249,158 @@ def referral_outcomes(t: ClinicTables, as_of: dt.date = AS_OF) -> DataFrame:
                       rounded_mean("_completed", "patients").alias("avg_completed"),
                       rounded_mean("_change", "_changes").alias("avg_change"),
                       percent("_churned", "patients").alias("churned_pct"))
+
+
+# Reference SQL (DuckDB, tables registered under their own names) stating what the
+# reports above return; the tests compare each report with it.
+_MISSED = "status IN ('Canceled', 'No-show')"
+
+_CHURN = f"""
+WITH {CURRENT_CTE},
+g AS (SELECT patient_id, CAST(max(appointment_date) AS DATE) AS last_appointment, count(*) AS total,
+             count(*) FILTER (WHERE status = 'Completed') AS completed, count(*) FILTER (WHERE {_MISSED}) AS missed
+      FROM cur GROUP BY 1),
+churn AS (
+    SELECT p.patient_id, p.name, p.insurance_type, p.referral_source, p.enrollment_date, g.last_appointment,
+           g.total AS total_appointments, g.completed, g.missed, {pct('g.missed', 'g.total')} AS miss_rate,
+           CAST(date_diff('day', g.last_appointment, DATE '2025-06-30') AS INTEGER) AS days_since_last_visit,
+           CASE WHEN date_diff('day', g.last_appointment, DATE '2025-06-30') > 90 THEN 'Churned'
+                WHEN date_diff('day', g.last_appointment, DATE '2025-06-30') > 45 THEN 'At Risk'
+                ELSE 'Active' END AS retention_status
+    FROM g JOIN patients p ON g.patient_id = p.patient_id)"""
+
+PATIENT_CHURN_SQL = f"{_CHURN}\nSELECT * FROM churn\n"
+
+
+def _churn_counts_sql(keys: str) -> str:
+    return f"""{_CHURN}
+SELECT {keys}, count(*) AS total_patients,
+       count(*) FILTER (WHERE retention_status = 'Active') AS active,
+       count(*) FILTER (WHERE retention_status = 'At Risk') AS at_risk,
+       count(*) FILTER (WHERE retention_status = 'Churned') AS churned,
+       {pct("count(*) FILTER (WHERE retention_status = 'Churned')", 'count(*)')} AS churn_rate
+FROM churn GROUP BY {keys}
+"""
+
+
+CHURN_BY_INSURANCE_SQL = _churn_counts_sql("insurance_type")
+CHURN_BY_INSURANCE_REFERRAL_SQL = _churn_counts_sql("insurance_type, referral_source")
+
+_OUTCOMES = """count(*) AS total_appointments, count(*) FILTER (WHERE status = 'Completed') AS completed,
+       count(*) FILTER (WHERE status = 'Canceled') AS canceled, count(*) FILTER (WHERE status = 'No-show') AS no_shows"""
+
+WEEKDAY_VOLUME_SQL = f"""
+WITH {CURRENT_CTE}
+SELECT dayname(appointment_date) AS day_of_week, {_OUTCOMES},
+       {pct("count(*) FILTER (WHERE status = 'Completed')", 'count(*)')} AS completion_rate
+FROM cur GROUP BY 1
+"""
+
+MISS_RATE_BY_WEEKDAY_SQL = f"""
+WITH {CURRENT_CTE}
+SELECT dayname(a.appointment_date) AS day_of_week, c.frequency, {_OUTCOMES},
+       {pct(f'count(*) FILTER (WHERE {_MISSED})', 'count(*)')} AS miss_rate
+FROM cur a JOIN (SELECT DISTINCT patient_id, therapist_id, frequency FROM care_assignments) c
+     ON a.patient_id = c.patient_id
+GROUP BY 1, 2
+"""
+
+MISS_RATE_BY_WEEKDAY_INSURANCE_SQL = f"""
+WITH {CURRENT_CTE}
+SELECT dayname(a.appointment_date) AS day_of_week, p.insurance_type, c.frequency, {_OUTCOMES},
+       {pct(f'count(*) FILTER (WHERE {_MISSED})', 'count(*)')} AS miss_rate
+FROM cur a JOIN patients p ON a.patient_id = p.patient_id
+     LEFT JOIN (SELECT DISTINCT patient_id, therapist_id, frequency FROM care_assignments) c
+     ON a.patient_id = c.patient_id AND a.therapist_id = c.therapist_id
+GROUP BY 1, 2, 3
+"""
+
+_RISK = f"""
+WITH {CURRENT_CTE},
+g AS (SELECT patient_id, count(*) AS total_appointments, count(*) FILTER (WHERE {_MISSED}) AS missed
+      FROM cur WHERE patient_id IN (SELECT patient_id FROM patients) GROUP BY 1),
+risk AS (SELECT patient_id, total_appointments, missed, {pct('missed', 'total_appointments')} AS miss_rate FROM g),
+r AS (SELECT *, CASE WHEN miss_rate > 25 THEN 'High Risk' WHEN miss_rate > 15 THEN 'Medium Risk'
+                     ELSE 'Low Risk' END AS risk_level FROM risk)"""
+
+ATTENDANCE_RISK_SQL = f"{_RISK}\nSELECT * FROM r\n"
+
+ATTENDANCE_RISK_BREAKDOWN_SQL = f"""{_RISK},
+pr AS (SELECT r.patient_id, r.risk_level, p.insurance_type, p.referral_source
+       FROM r JOIN patients p ON r.patient_id = p.patient_id),
+names AS (SELECT DISTINCT c.patient_id, t.name FROM care_assignments c JOIN therapists t ON c.therapist_id = t.therapist_id),
+l AS (SELECT 'insurance_type' AS dimension, insurance_type AS value, patient_id, risk_level FROM pr
+      UNION ALL SELECT 'referral_source', referral_source, patient_id, risk_level FROM pr
+      UNION ALL SELECT 'therapist', n.name, r.patient_id, r.risk_level FROM r LEFT JOIN names n ON n.patient_id = r.patient_id),
+g2 AS (SELECT dimension, value, risk_level, count(DISTINCT patient_id) AS patients FROM l GROUP BY 1, 2, 3)
+SELECT dimension, value, risk_level, patients,
+       {pct('patients', 'sum(patients) OVER (PARTITION BY dimension, value)')} AS patient_share
+FROM g2
+"""
+
+ENROLLMENT_COHORT_RETENTION_SQL = f"""
+WITH {CURRENT_CTE},
+pc AS (SELECT patient_id, year(enrollment_date) * 12 + month(enrollment_date) - 1 AS ci
+       FROM patients WHERE enrollment_date IS NOT NULL),
+sz AS (SELECT ci, count(*) AS n FROM pc GROUP BY 1),
+grid AS (SELECT ci, k, n FROM sz, range(0, 13) r(k) WHERE ci + k <= 2025 * 12 + 6 - 1),
+ret AS (SELECT pc.ci, year(a.appointment_date) * 12 + month(a.appointment_date) - 1 - pc.ci AS k,
+               count(DISTINCT a.patient_id) AS retained
+        FROM cur a JOIN pc ON a.patient_id = pc.patient_id WHERE a.status = 'Completed' GROUP BY 1, 2)
+SELECT printf('%04d-%02d', grid.ci // 12, grid.ci % 12 + 1) AS cohort, CAST(grid.k AS INTEGER) AS month_offset,
+       grid.n AS cohort_size, coalesce(ret.retained, 0) AS retained,
+       {pct('coalesce(ret.retained, 0)', 'grid.n')} AS retention_pct
+FROM grid LEFT JOIN ret ON grid.ci = ret.ci AND grid.k = ret.k
+"""
+
+REBOOKING_AFTER_MISS_SQL = f"""
+WITH {CURRENT_CTE},
+m AS (SELECT m.*, EXISTS (SELECT 1 FROM cur o WHERE o.patient_id = m.patient_id
+                                AND o.appointment_date > m.appointment_date
+                                AND o.appointment_date <= m.appointment_date + INTERVAL 14 DAY) AS rebooked
+      FROM cur m WHERE {_MISSED} AND CAST(appointment_date AS DATE) <= DATE '2025-06-30')
+SELECT strftime(appointment_date, '%Y-%m') AS month, count(*) AS missed, count(*) FILTER (WHERE rebooked) AS rebooked,
+       {pct('count(*) FILTER (WHERE rebooked)', 'count(*)')} AS rebook_rate
+FROM m GROUP BY 1
+"""
+
+NO_SHOW_STREAKS_SQL = f"""
+WITH {CURRENT_CTE},
+x AS (SELECT patient_id, appointment_date, {_MISSED} AS miss,
+             row_number() OVER w AS rn,
+             sum(CASE WHEN {_MISSED} THEN 0 ELSE 1 END) OVER (w ROWS UNBOUNDED PRECEDING) AS kept_before
+      FROM cur WHERE status IN ('Completed', 'Canceled', 'No-show') AND CAST(appointment_date AS DATE) <= DATE '2025-06-30'
+      WINDOW w AS (PARTITION BY patient_id ORDER BY appointment_date, appointment_id)),
+runs AS (SELECT patient_id, kept_before, count(*) AS len, min(rn) AS first_rn FROM x WHERE miss GROUP BY 1, 2),
+best AS (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY len DESC, first_rn) AS k FROM runs)
+SELECT b.patient_id, CAST(b.len AS INTEGER) AS longest_streak, x.appointment_date AS streak_start,
+       (SELECT count(*) FROM runs r WHERE r.patient_id = b.patient_id AND r.len >= 2) AS streaks
+FROM best b JOIN x ON x.patient_id = b.patient_id AND x.rn = b.first_rn
+WHERE b.k = 1
+"""
+
+TREATMENT_EPISODES_SQL = f"""
+WITH {CURRENT_CTE},
+d AS (SELECT patient_id, appointment_id, CAST(appointment_date AS DATE) AS day FROM cur WHERE status = 'Completed'),
+x AS (SELECT *, lag(day) OVER (PARTITION BY patient_id ORDER BY day, appointment_id) AS prev FROM d),
+y AS (SELECT *, sum(CASE WHEN prev IS NULL OR date_diff('day', prev, day) > 90 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY patient_id ORDER BY day, appointment_id ROWS UNBOUNDED PRECEDING) AS ep FROM x)
+SELECT patient_id, CAST(ep AS INTEGER) AS episode_number, min(day) AS start_date, max(day) AS end_date,
+       count(*) AS visits, CAST(date_diff('day', min(day), max(day)) AS INTEGER) AS span_days
+FROM y GROUP BY 1, 2
+"""
+
+
+def _referral_sql() -> str:
+    from carelens.plans.progress import PROGRESS_CHANGE_CTE
+
+    return f"""{_CHURN}, {PROGRESS_CHANGE_CTE}
+SELECT c.referral_source, count(*) AS patients,
+       {mean('sum(c.completed)', 'count(*)')} AS avg_completed,
+       {mean('sum(pc.change)', 'count(pc.change)')} AS avg_change,
+       {pct("count(*) FILTER (WHERE c.retention_status = 'Churned')", 'count(*)')} AS churned_pct
+FROM churn c LEFT JOIN progress_change pc ON pc.patient_id = c.patient_id
+GROUP BY 1
+"""
+
+REFERRAL_OUTCOMES_SQL = _referral_sql()

@@ -24,6 +24,7 @@ from carelens.operators.periods import period_change, running_total
 from carelens.operators.ranking import leaderboard
 from carelens.operators.shares import share_of_total
 from carelens.plans.common import AS_OF, billed_sessions, current_appointments, report
+from carelens.plans.sql_fragments import CURRENT_CTE, INVOICES_CTE, half_up, pct
 from carelens.schema import DENIED, PAID, PENDING
 from carelens.sources.tables import ClinicTables
 
@@ -246,3 +247,147 @@ def billing_reconciliation(t: ClinicTables) -> DataFrame:
     out = flagged.select("billing_id", "session_id", "amount",
                          F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue"))
     return out
+
+
+# Reference SQL (DuckDB, tables registered under their own names) stating what the
+# reports above return; the tests compare each report with it.
+
+_PAID = "payment_status = 'Paid'"
+_DENIED = "payment_status = 'Denied'"
+_PENDING = "payment_status = 'Pending'"
+
+MONTHLY_REVENUE_SQL = f"""
+WITH {INVOICES_CTE}
+SELECT strftime(billing_date, '%Y-%m') AS month,
+       count(*) AS total_sessions_billed,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS gross_revenue,
+       CAST(sum(insurance_covered) AS DECIMAL(22,2)) AS insurance_revenue,
+       CAST(sum(patient_copay) AS DECIMAL(22,2)) AS copay_revenue,
+       CAST(coalesce(sum(amount) FILTER (WHERE {_PAID}), 0) AS DECIMAL(22,2)) AS collected_revenue,
+       CAST(coalesce(sum(amount) FILTER (WHERE {_DENIED}), 0) AS DECIMAL(22,2)) AS denied_revenue,
+       CAST(coalesce(sum(amount) FILTER (WHERE {_PENDING}), 0) AS DECIMAL(22,2)) AS pending_revenue
+FROM inv GROUP BY 1
+"""
+
+REVENUE_GROWTH_SQL = f"""
+WITH {INVOICES_CTE},
+m AS (SELECT strftime(billing_date, '%Y-%m') AS month, sum(amount) AS gross, sum(cents) AS g,
+             coalesce(sum(amount) FILTER (WHERE {_PAID}), 0) AS coll
+      FROM inv GROUP BY 1),
+p AS (SELECT *, lag(gross) OVER (ORDER BY month) AS pgross, lag(g) OVER (ORDER BY month) AS pg FROM m)
+SELECT month, CAST(gross AS DECIMAL(22,2)) AS gross_revenue, CAST(coll AS DECIMAL(22,2)) AS collected_revenue,
+       CAST(pgross AS DECIMAL(22,2)) AS prev_month_revenue, {pct('g - pg', 'pg')} AS mom_growth_pct
+FROM p
+"""
+
+_BILLED = f"""
+WITH {CURRENT_CTE}, {INVOICES_CTE},
+b AS (SELECT i.*, a.patient_id, a.therapist_id
+      FROM inv i JOIN therapy_sessions s ON i.session_id = s.session_id
+                 JOIN cur a ON s.appointment_id = a.appointment_id)"""
+
+THERAPIST_REVENUE_SQL = f"""{_BILLED},
+g AS (SELECT t.therapist_id, t.name, t.specialty, count(DISTINCT b.session_id) AS total_sessions,
+             sum(amount) AS gross, sum(cents) AS gc,
+             coalesce(sum(amount) FILTER (WHERE {_PAID}), 0) AS coll,
+             coalesce(sum(cents) FILTER (WHERE {_PAID}), 0) AS cc,
+             coalesce(sum(amount) FILTER (WHERE {_DENIED}), 0) AS den
+      FROM b JOIN therapists t ON b.therapist_id = t.therapist_id
+      GROUP BY t.therapist_id, t.name, t.specialty)
+SELECT therapist_id, name, specialty, total_sessions, CAST(gross AS DECIMAL(22,2)) AS gross_revenue,
+       CAST(coll AS DECIMAL(22,2)) AS collected_revenue, CAST(den AS DECIMAL(22,2)) AS denied_revenue,
+       {pct('cc', 'gc')} AS collection_rate,
+       CAST(rank() OVER (ORDER BY gross DESC NULLS LAST) AS INTEGER) AS revenue_rank
+FROM g
+"""
+
+MISSED_REVENUE_SQL = f"""
+WITH {CURRENT_CTE},
+g AS (SELECT t.therapist_id, t.name, t.specialty, t.session_fee, count(*) AS total_appointments,
+             count(*) FILTER (WHERE a.status = 'Completed') AS completed,
+             count(*) FILTER (WHERE a.status = 'Canceled') AS canceled,
+             count(*) FILTER (WHERE a.status = 'No-show') AS no_shows
+      FROM therapists t JOIN cur a ON a.therapist_id = t.therapist_id
+      GROUP BY t.therapist_id, t.name, t.specialty, t.session_fee)
+SELECT therapist_id, name, specialty, session_fee, total_appointments, completed, canceled, no_shows,
+       CAST(session_fee * (canceled + no_shows) AS DECIMAL(22,2)) AS revenue_lost,
+       {pct('CAST(session_fee * 100 AS HUGEINT) * (canceled + no_shows)', 'CAST(session_fee * 100 AS HUGEINT) * total_appointments')} AS pct_revenue_at_risk,
+       CAST(rank() OVER (ORDER BY session_fee * (canceled + no_shows) DESC NULLS LAST) AS INTEGER) AS loss_rank
+FROM g
+"""
+
+INSURANCE_REVENUE_SQL = f"""{_BILLED}
+SELECT p.insurance_type, count(DISTINCT b.patient_id) AS patient_count, count(*) AS total_sessions,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS gross_revenue,
+       CAST(CAST({half_up('sum(cents)', 'count(cents)')} AS DECIMAL(38,0)) / 100 AS DECIMAL(16,2)) AS avg_session_revenue,
+       CAST(sum(insurance_covered) AS DECIMAL(22,2)) AS total_insurance_paid,
+       CAST(sum(patient_copay) AS DECIMAL(22,2)) AS total_copay,
+       {pct(f'coalesce(sum(cents) FILTER (WHERE {_DENIED}), 0)', 'sum(cents)')} AS denial_rate
+FROM b JOIN patients p ON b.patient_id = p.patient_id
+GROUP BY p.insurance_type
+"""
+
+THERAPIST_REVENUE_RUNNING_SQL = f"""{_BILLED},
+g AS (SELECT b.therapist_id, strftime(billing_date, '%Y-%m') AS month, count(*) AS invoices,
+             coalesce(sum(amount), 0) AS billed
+      FROM b JOIN therapists t ON b.therapist_id = t.therapist_id GROUP BY 1, 2)
+SELECT therapist_id, month, invoices, CAST(billed AS DECIMAL(22,2)) AS billed,
+       CAST(sum(billed) OVER (PARTITION BY therapist_id ORDER BY month) AS DECIMAL(22,2)) AS cumulative_billed
+FROM g
+"""
+
+PAYER_MIX_MONTHLY_SQL = f"""{_BILLED},
+g AS (SELECT strftime(billing_date, '%Y-%m') AS month, p.insurance_type, coalesce(sum(amount), 0) AS billed,
+             coalesce(sum(cents), 0) AS bc
+      FROM b JOIN patients p ON b.patient_id = p.patient_id GROUP BY 1, 2)
+SELECT month, insurance_type, CAST(billed AS DECIMAL(22,2)) AS billed,
+       {pct('bc', 'sum(bc) OVER (PARTITION BY month)')} AS month_share
+FROM g
+"""
+
+PAYER_AGING_SQL = f"""{_BILLED},
+x AS (SELECT p.insurance_type, amount, date_diff('day', billing_date, DATE '2025-06-30') AS age
+      FROM b JOIN patients p ON b.patient_id = p.patient_id
+      WHERE {_PENDING} AND billing_date <= DATE '2025-06-30')
+SELECT insurance_type,
+       CASE WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60' WHEN age <= 90 THEN '61-90' ELSE '90+' END AS age_bucket,
+       count(*) AS invoices, CAST(sum(amount) AS DECIMAL(22,2)) AS pending_amount
+FROM x GROUP BY 1, 2
+"""
+
+PATIENT_LIFETIME_VALUE_SQL = f"""
+WITH {CURRENT_CTE}, {INVOICES_CTE},
+v AS (SELECT patient_id, count(*) AS cv, min(appointment_date) AS fv, max(appointment_date) AS lv
+      FROM cur WHERE status = 'Completed' GROUP BY 1),
+s AS (SELECT a.patient_id, count(*) AS n FROM therapy_sessions s JOIN cur a ON s.appointment_id = a.appointment_id GROUP BY 1),
+m AS (SELECT a.patient_id, sum(i.amount) AS billed, sum(i.amount) FILTER (WHERE i.{_PAID}) AS coll
+      FROM inv i JOIN therapy_sessions s ON i.session_id = s.session_id JOIN cur a ON s.appointment_id = a.appointment_id
+      GROUP BY 1)
+SELECT p.patient_id, coalesce(v.cv, 0) AS completed_visits, v.fv AS first_visit, v.lv AS last_visit,
+       coalesce(s.n, 0) AS sessions, CAST(coalesce(m.billed, 0) AS DECIMAL(22,2)) AS billed,
+       CAST(coalesce(m.coll, 0) AS DECIMAL(22,2)) AS collected
+FROM patients p LEFT JOIN v ON v.patient_id = p.patient_id LEFT JOIN s ON s.patient_id = p.patient_id
+     LEFT JOIN m ON m.patient_id = p.patient_id
+"""
+
+UNBILLED_SESSIONS_SQL = f"""
+WITH {CURRENT_CTE}
+SELECT s.session_id, s.appointment_id, a.patient_id, a.therapist_id, s.date_completed, t.session_fee AS expected_fee
+FROM therapy_sessions s LEFT JOIN cur a ON s.appointment_id = a.appointment_id
+     LEFT JOIN therapists t ON a.therapist_id = t.therapist_id
+WHERE NOT EXISTS (SELECT 1 FROM invoices i WHERE i.session_id = s.session_id)
+"""
+
+BILLING_RECONCILIATION_SQL = """
+SELECT billing_id, session_id, amount, 'unknown_session' AS issue FROM invoices i
+WHERE NOT EXISTS (SELECT 1 FROM therapy_sessions s WHERE s.session_id = i.session_id)
+UNION ALL
+SELECT billing_id, session_id, amount, 'billed_twice' FROM invoices
+WHERE session_id IN (SELECT session_id FROM invoices GROUP BY session_id HAVING count(*) > 1)
+UNION ALL
+SELECT billing_id, session_id, amount, 'negative_amount' FROM invoices WHERE amount < 0
+UNION ALL
+SELECT billing_id, session_id, amount, 'split_mismatch' FROM invoices
+WHERE amount IS NOT NULL AND insurance_covered IS NOT NULL AND patient_copay IS NOT NULL
+  AND insurance_covered + patient_copay <> amount
+"""
