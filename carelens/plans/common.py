@@ -51,15 +51,17 @@ def current_appointments(t: ClinicTables, columns: tuple[str, ...] = APPOINTMENT
                          versions_col: str | None = None) -> DataFrame:
     """Current version of every appointment: the row with the latest ``recorded_at``.
 
-    Only ``columns`` (plus the key and ``recorded_at``) are read. The status, when
-    selected, is canonical: trimmed and matched case-insensitively to Completed,
-    Canceled, No-show, Scheduled or Rescheduled; other values stay trimmed.
+    The de-duplication always runs over the same four columns, so a report that
+    needs current appointments twice plans the same subtree twice and Spark reuses
+    one shuffle for both; ``columns`` only selects what is returned. The status is
+    canonical: trimmed and matched case-insensitively to Completed, Canceled,
+    No-show, Scheduled or Rescheduled; other values stay trimmed.
     """
-    raw = t.appointments.select("appointment_id", "recorded_at", *columns)
+    raw = t.appointments.select("appointment_id", "recorded_at", *APPOINTMENT_COLUMNS)
     cur = latest_version(raw, "appointment_id", "recorded_at", versions_col)
-    if "status" in columns:
-        cur = cur.withColumn("status", canonical_status("status"))
-    return cur
+    cur = cur.withColumn("status", canonical_status("status"))
+    keep = ["appointment_id", "recorded_at", *columns] + ([versions_col] if versions_col else [])
+    return cur.select(*keep)
 
 
 def sessions_with_appointments(t: ClinicTables, columns: tuple[str, ...] = ("patient_id",),
@@ -79,3 +81,12 @@ def billed_sessions(t: ClinicTables, columns: tuple[str, ...] = ("patient_id",),
 def distinct_assignments(t: ClinicTables) -> DataFrame:
     """Care assignments with exact repeats removed."""
     return t.care_assignments.select("patient_id", "therapist_id", "frequency").distinct()
+
+
+def sort_small(df: DataFrame, *order) -> DataFrame:
+    """Order a small report (one row per category) without a sampled range sort.
+
+    The rows are moved into one partition by a shuffle and sorted there. Use it only
+    for outputs whose size is bounded by a fixed vocabulary, such as severities.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)

@@ -8,7 +8,7 @@ type fails loudly instead of silently reading as NULL.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -41,41 +41,58 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatchError(f"table {name}: " + "; ".join(problems))
 
 
+# Paths whose stored schema already passed the check, per Spark application.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Scan one raw table with its declared schema after checking the stored one."""
+    """Scan one raw table with its declared schema after checking the stored one.
+
+    The stored schema is read from file metadata once per application and path.
+    """
     declared = TABLE_SCHEMAS[name]
     path = table_path(location, name, fmt)
-    stored = spark.read.format(fmt).load(path).schema
-    check_schema(name, stored, declared)
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _CHECKED:
+        stored = spark.read.format(fmt).load(path).schema
+        check_schema(name, stored, declared)
+        _CHECKED.add(key)
     return spark.read.format(fmt).schema(declared).load(path)
 
 
-@dataclass(frozen=True)
 class ClinicTables:
-    """The eight raw tables as lazy DataFrames; reports are functions of this bundle."""
+    """The eight raw tables as lazy DataFrames; reports are functions of this bundle.
+
+    A table is scanned (and its stored schema checked) the first time a report asks
+    for it, so a report pays only for the tables it reads.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame], spark: SparkSession):
+        self._loader = loader
+        self._spark = spark
+        self._frames: dict[str, DataFrame] = {}
 
-    patients: DataFrame
-    therapists: DataFrame
-    care_assignments: DataFrame
-    appointments: DataFrame
-    therapy_sessions: DataFrame
-    invoices: DataFrame
-    concerns: DataFrame
-    session_concerns: DataFrame
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in TABLE_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
 
     @property
     def spark(self) -> SparkSession:
-        return self.patients.sparkSession
+        return self._spark
 
     def items(self) -> list[tuple[str, DataFrame]]:
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, getattr(self, name)) for name in TABLE_SCHEMAS]
 
 
 def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> ClinicTables:
-    """Scan the eight tables stored as ``<location>/<table>.<fmt>``."""
-    return ClinicTables(**{name: read_table(spark, location, name, fmt) for name in TABLE_SCHEMAS})
+    """The eight tables stored as ``<location>/<table>.<fmt>``, scanned on first use."""
+    return ClinicTables(lambda name: read_table(spark, location, name, fmt), spark)
 
 
 def tables_from_frames(frames: dict[str, DataFrame]) -> ClinicTables:
     """Bundle already-built DataFrames (for example, in-memory test rows) as ClinicTables."""
-    return ClinicTables(**{name: frames[name] for name in TABLE_SCHEMAS})
+    spark = next(iter(frames.values())).sparkSession
+    return ClinicTables(lambda name: frames[name], spark)
