@@ -169,7 +169,8 @@ def _validate_sql() -> str:
             parts.append(f"SELECT '{table}' AS table_name, count(*) AS rows_in, count(*) FILTER (WHERE NOT bad) AS rows_kept, "
                          f"count(*) FILTER (WHERE bad) AS rows_quarantined FROM (SELECT ({bad}) AS bad FROM {table})")
         else:
-            parts.append(f"SELECT '{table}', count(*), count(*), CAST(0 AS BIGINT) FROM {table}")
+            parts.append(f"SELECT '{table}' AS table_name, count(*) AS rows_in, count(*) AS rows_kept, "
+                         f"CAST(0 AS BIGINT) AS rows_quarantined FROM {table}")
     return "\nUNION ALL\n".join(parts)
 
 
