@@ -163,6 +163,28 @@ def first_last(df: DataFrame, entity: str | Sequence[str], order: Sequence[str],
     return df.groupBy(*ent).agg(F.min_by(value, key).alias(first), F.max_by(value, key).alias(last))
 
 
+def first_last_change(df: DataFrame, entity: str | Sequence[str], day_of: str, tiebreak: Sequence[str],
+                      value: str, n: int = 1, first: str = "first_mean", last: str = "last_mean",
+                      change: str = "change") -> DataFrame:
+    """Per entity: mean ``value`` over its first ``n`` and last ``n`` rows, and last minus first.
+
+    Rows are ordered as in ``daily_sequence``. Means skip NULL values (NULL when all
+    ``n`` are NULL); with ``n`` rows or fewer both means cover every row. Positions come
+    from the bucketed sequence and the row count from a partial aggregate, so a large
+    entity is never numbered in a single task.
+    """
+    ent = _names(entity)
+    seq = daily_sequence(df.select(*ent, day_of, *[c for c in tiebreak if c not in (*ent, day_of)],
+                                   *([value] if value not in (*ent, day_of, *tiebreak) else [])),
+                         ent, day_of, tiebreak, position="_pos")
+    counts = df.groupBy(*ent).agg(F.count(F.lit(1)).alias("_total"))
+    head = F.col("_pos") <= n
+    tail = F.col("_pos") > F.col("_total") - n
+    ends = seq.join(counts, ent).filter(head | tail).groupBy(*ent).agg(
+        F.avg(F.when(head, F.col(value))).alias(first), F.avg(F.when(tail, F.col(value))).alias(last))
+    return ends.withColumn(change, F.col(last) - F.col(first))
+
+
 def steps_to_milestone(df: DataFrame, entity: str | Sequence[str], day_of: str, tiebreak: Sequence[str],
                        condition: Column, by: Sequence[str] = (), name: str = "milestone") -> DataFrame:
     """Per entity (and ``by`` group): position of the first row meeting ``condition``.

@@ -28,6 +28,7 @@ from carelens.operators.sequence import (
     condition_runs,
     daily_sequence,
     first_last,
+    first_last_change,
     gap_episodes,
     next_later,
     steps_to_milestone,
@@ -291,3 +292,23 @@ def test_latest_version_and_history(spark):
     rebuilt = version_history(df.unionByName(extra), "key", "version")
     cols = ["key", "version", "payload", "version_number", "valid_to", "is_current"]
     assert sorted(merged.select(*cols).collect()) == sorted(rebuilt.select(*cols).collect())
+
+
+@pytest.mark.parametrize("n", [1, 3])
+def test_first_last_change(events, n):
+    rows, df = events
+    got = {r.entity: (r.first_mean, r.last_mean, r.change)
+           for r in first_last_change(df, "entity", "ts", ["seq"], "value", n).collect()}
+
+    def mean(vals):
+        vals = [v for v in vals if v is not None]
+        return sum(vals) / len(vals) if vals else None
+
+    want = {}
+    for ent, mine in python_sequences(rows).items():
+        a, b = mean([r[4] for r in mine[:n]]), mean([r[4] for r in mine[-n:]])
+        want[ent] = (a, b, None if a is None or b is None else b - a)
+    assert got.keys() == want.keys()
+    for ent, expected in want.items():
+        for g, w in zip(got[ent], expected):
+            assert (g is None and w is None) or g == pytest.approx(w)
