@@ -57,7 +57,11 @@ def current_appointments(t: ClinicTables, columns: tuple[str, ...] = APPOINTMENT
     canonical: trimmed and matched case-insensitively to Completed, Canceled,
     No-show, Scheduled or Rescheduled; other values stay trimmed.
     """
-    raw = t.appointments.select("appointment_id", "recorded_at", *APPOINTMENT_COLUMNS)
+    # appointment_id is never NULL in the feed. Stating it here gives every caller the
+    # same subtree (joins on appointment_id would otherwise add the filter to some
+    # plans only), so Spark reuses one shuffle of the feed across a whole report.
+    raw = (t.appointments.select("appointment_id", "recorded_at", *APPOINTMENT_COLUMNS)
+           .filter(F.col("appointment_id").isNotNull()))
     cur = latest_version(raw, "appointment_id", "recorded_at", versions_col)
     cur = cur.withColumn("status", canonical_status("status"))
     keep = ["appointment_id", "recorded_at", *columns] + ([versions_col] if versions_col else [])
