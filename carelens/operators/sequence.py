@@ -3,10 +3,10 @@
 A plain ``Window.partitionBy(entity)`` sends all rows of an entity to one task. In
 the clinic data one pseudo-patient (walk-in visits) holds a large share of all
 appointments, so the per-entity operators here split every entity's sequence into
-buckets: a coarse, order-preserving prefix of the ordering such as the calendar
-day. Rows are numbered inside each (entity, bucket) partition, and a per-bucket
-summary (one row per entity and bucket, so at most one row per day for the hot
-entity) supplies each bucket's offset and the last values of the preceding bucket.
+buckets: a coarse, order-preserving prefix of the ordering, such as the minute of
+a timestamp or the day and id range of a date. Rows are numbered inside each
+(entity, bucket) partition, and a per-bucket summary (one row per entity and
+bucket) supplies each bucket's offset and the last values of the preceding bucket.
 Results are exact; only the work is distributed.
 """
 
@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carelens.functions.columns import day_number
 
@@ -78,17 +79,40 @@ def sequence_context(df: DataFrame, entity: str | Sequence[str], bucket: str,
     return out.drop(*[c for c in out.columns if c in internal and c not in df.columns])
 
 
+# Width of the id ranges that split one entity's day when the ordering is a date: ids
+# are shifted right by this many bits, so one bucket holds at most 1024 distinct ids.
+ID_RANGE_BITS = 10
+
+
+def order_bucket(df: DataFrame, day_of: str, tiebreak: Sequence[str]) -> Column:
+    """An order-preserving bucket for the ordering (``day_of`` NULLs first, *tiebreak).
+
+    A timestamp is bucketed by its minute. A date is bucketed by the day and, when the
+    first tie-break column is integral, by a range of that column's values, since rows
+    of one day are ordered by it. A busy entity-day (walk-in visits, say) is then
+    spread over many buckets instead of one task.
+    """
+    day = day_number(day_of)
+    c = F.col(day_of)
+    if isinstance(df.schema[day_of].dataType, (T.TimestampType, T.TimestampNTZType)):
+        return F.struct(day, F.coalesce(F.hour(c) * 60 + F.minute(c), F.lit(-1)))
+    if tiebreak and isinstance(df.schema[tiebreak[0]].dataType, T.IntegralType):
+        ids = F.shiftright(F.col(tiebreak[0]).cast("long"), ID_RANGE_BITS)
+        return F.struct(day, F.coalesce(ids, F.lit(-(2 ** 63)).cast("long")))
+    return day
+
+
 def daily_sequence(df: DataFrame, entity: str | Sequence[str], day_of: str, tiebreak: Sequence[str],
                    running: Mapping[str, Column] | None = None,
                    previous: Mapping[str, str] | None = None, position: str = "position") -> DataFrame:
-    """``sequence_context`` ordered by (``day_of`` with NULLs first, *tiebreak), bucketed by day.
+    """``sequence_context`` ordered by (``day_of`` with NULLs first, *tiebreak).
 
     ``day_of`` may be a date or a timestamp; rows of one calendar day are ordered by
-    the column itself, then by ``tiebreak``.
+    the column itself, then by ``tiebreak``. Buckets come from ``order_bucket``.
     """
-    x = df.withColumn("_day", day_number(day_of))
+    x = df.withColumn("_bucket", order_bucket(df, day_of, tiebreak))
     order = [F.col(day_of).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
-    return sequence_context(x, entity, "_day", order, running, previous, position).drop("_day")
+    return sequence_context(x, entity, "_bucket", order, running, previous, position).drop("_bucket")
 
 
 def micros(ts: str | Column) -> Column:
@@ -100,11 +124,13 @@ def micros(ts: str | Column) -> Column:
 def next_later(df: DataFrame, entity: str | Sequence[str], ts: str, name: str = "next_time") -> DataFrame:
     """Add the entity's earliest ``ts`` strictly later than the row's own ``ts``.
 
-    Inside a calendar day a range frame finds the next later time; across days, a
-    per-(entity, day) summary supplies the first time of the next day present.
+    Inside a minute a range frame finds the next later time; across minutes, a
+    per-(entity, minute) summary supplies the first time of the next minute present.
     """
     ent = _names(entity)
-    x = df.withColumn("_day", day_number(ts)).withColumn("_us", micros(ts))
+    t = F.col(ts)
+    minute = F.struct(day_number(ts), F.coalesce(F.hour(t) * 60 + F.minute(t), F.lit(-1)))
+    x = df.withColumn("_day", minute).withColumn("_us", micros(ts))
     w = Window.partitionBy(*ent, "_day").orderBy("_us").rangeBetween(1, Window.unboundedFollowing)
     x = x.withColumn("_in_day", F.min(ts).over(w))
     firsts = x.groupBy(*ent, "_day").agg(F.min(ts).alias("_first"))

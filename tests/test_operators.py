@@ -312,3 +312,25 @@ def test_first_last_change(events, n):
     for ent, expected in want.items():
         for g, w in zip(got[ent], expected):
             assert (g is None and w is None) or g == pytest.approx(w)
+
+
+def test_daily_sequence_by_date_with_spread_ids(spark):
+    """A date ordering splits one entity's day by id range; positions stay exact."""
+    rnd = random.Random(5)
+    rows = []
+    for i in range(600):
+        ent = HOT if rnd.random() < 0.5 else rnd.randint(1, 4)
+        day = None if rnd.random() < 0.03 else dt.date(2024, 1, 1) + dt.timedelta(days=rnd.randint(0, 3))
+        rows.append((ent, day, rnd.randint(-5000, 50000) if rnd.random() > 0.02 else None, i))
+    df = spark.createDataFrame(rows, "entity long, day date, sid long, seq long")
+    got = {r.seq: (r.position, r.prev_seq)
+           for r in daily_sequence(df, "entity", "day", ["sid", "seq"], previous={"prev_seq": "seq"}).collect()}
+    by = defaultdict(list)
+    for r in rows:
+        by[r[0]].append(r)
+    want = {}
+    for mine in by.values():
+        mine.sort(key=lambda r: (r[1] is not None, r[1] or dt.date.min, r[2] is not None, r[2] or 0, r[3]))
+        for pos, r in enumerate(mine, start=1):
+            want[r[3]] = (pos, mine[pos - 2][3] if pos > 1 else None)
+    assert got == want
