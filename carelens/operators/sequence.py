@@ -30,7 +30,7 @@ def _names(cols: str | Sequence[str]) -> list[str]:
 def sequence_context(df: DataFrame, entity: str | Sequence[str], bucket: str,
                      order: Sequence[Column | str], running: Mapping[str, Column] | None = None,
                      previous: Mapping[str, str] | None = None,
-                     position: str = "position") -> DataFrame:
+                     position: str = "position", total: str | None = None) -> DataFrame:
     """Add each row's place in its entity's sequence.
 
     ``bucket`` names a non-NULL column whose ascending order agrees with the sequence
@@ -38,7 +38,8 @@ def sequence_context(df: DataFrame, entity: str | Sequence[str], bucket: str,
     within a bucket without ties. Adds ``position`` (1-based, int), for each
     ``running`` entry the inclusive running count of rows meeting its condition
     (bigint), and for each ``previous`` entry the named column's value on the
-    preceding row of the entity (NULL on the first row).
+    preceding row of the entity (NULL on the first row). With ``total``, each row also
+    gets its entity's row count, summed from the per-bucket summary.
     """
     running = dict(running or {})
     previous = dict(previous or {})
@@ -66,6 +67,7 @@ def sequence_context(df: DataFrame, entity: str | Sequence[str], bucket: str,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
         *[F.coalesce(F.sum(f"_rn{i}").over(before), F.lit(0)).alias(f"_roff{i}") for i in range(len(running))],
         *[F.lag(f"_last{i}").over(wb).alias(f"_bprev{i}") for i in range(len(previous))],
+        *([F.sum("_n").over(Window.partitionBy(*ent)).alias(total)] if total else []),
     )
 
     out = local.join(offsets, keys)
@@ -104,7 +106,8 @@ def order_bucket(df: DataFrame, day_of: str, tiebreak: Sequence[str]) -> Column:
 
 def daily_sequence(df: DataFrame, entity: str | Sequence[str], day_of: str, tiebreak: Sequence[str],
                    running: Mapping[str, Column] | None = None,
-                   previous: Mapping[str, str] | None = None, position: str = "position") -> DataFrame:
+                   previous: Mapping[str, str] | None = None, position: str = "position",
+                   total: str | None = None) -> DataFrame:
     """``sequence_context`` ordered by (``day_of`` with NULLs first, *tiebreak).
 
     ``day_of`` may be a date or a timestamp; rows of one calendar day are ordered by
@@ -112,7 +115,7 @@ def daily_sequence(df: DataFrame, entity: str | Sequence[str], day_of: str, tieb
     """
     x = df.withColumn("_bucket", order_bucket(df, day_of, tiebreak))
     order = [F.col(day_of).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
-    return sequence_context(x, entity, "_bucket", order, running, previous, position).drop("_bucket")
+    return sequence_context(x, entity, "_bucket", order, running, previous, position, total).drop("_bucket")
 
 
 def micros(ts: str | Column) -> Column:
@@ -195,18 +198,17 @@ def first_last_change(df: DataFrame, entity: str | Sequence[str], day_of: str, t
     """Per entity: mean ``value`` over its first ``n`` and last ``n`` rows, and last minus first.
 
     Rows are ordered as in ``daily_sequence``. Means skip NULL values (NULL when all
-    ``n`` are NULL); with ``n`` rows or fewer both means cover every row. Positions come
-    from the bucketed sequence and the row count from a partial aggregate, so a large
-    entity is never numbered in a single task.
+    ``n`` are NULL); with ``n`` rows or fewer both means cover every row. Positions and
+    the entity's row count both come from the bucketed sequence, so a large entity is
+    never numbered or counted in a single task.
     """
     ent = _names(entity)
     seq = daily_sequence(df.select(*ent, day_of, *[c for c in tiebreak if c not in (*ent, day_of)],
                                    *([value] if value not in (*ent, day_of, *tiebreak) else [])),
-                         ent, day_of, tiebreak, position="_pos")
-    counts = df.groupBy(*ent).agg(F.count(F.lit(1)).alias("_total"))
+                         ent, day_of, tiebreak, position="_pos", total="_total")
     head = F.col("_pos") <= n
     tail = F.col("_pos") > F.col("_total") - n
-    ends = seq.join(counts, ent).filter(head | tail).groupBy(*ent).agg(
+    ends = seq.filter(head | tail).groupBy(*ent).agg(
         F.avg(F.when(head, F.col(value))).alias(first), F.avg(F.when(tail, F.col(value))).alias(last))
     return ends.withColumn(change, F.col(last) - F.col(first))
 

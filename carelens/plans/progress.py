@@ -145,9 +145,7 @@ def patient_risk_recent(t: ClinicTables, n: int = 3, miss_threshold: float = 25)
     """Risk per patient and therapist comparing the last ``n`` session scores with the first ``n``."""
     s = _scored_sessions(t, ("patient_id", "therapist_id"))
     seq = daily_sequence(s.select("patient_id", "session_id", "date_completed", "progress_score"),
-                         "patient_id", "date_completed", ["session_id"], position="_pos")
-    counts = s.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_total"))
-    seq = seq.join(counts, "patient_id")
+                         "patient_id", "date_completed", ["session_id"], position="_pos", total="_total")
     early = F.col("_pos") <= n
     late = F.col("_pos") > F.col("_total") - n
     score = F.col("progress_score")
