@@ -34,6 +34,8 @@ def remembered_texts(arrivals: DataFrame, folder: str, files_per_batch: int = 10
     spark = arrivals.sparkSession
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ON_DISK)
+    # many small stores: without this each would set aside megabytes of disk
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     memory = work_path(spark, "corpus", "remembered", fresh=True)
     stream = session.readStream.schema(arrivals.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -61,7 +63,7 @@ def deduplicate(docs: DataFrame, digest=sha256) -> DataFrame:
     judged = stored(arrivals.join(state, "digest").select("*", F.col("first.doc_id").alias("keep_id"), F.col("first.file").alias("keep_file")).drop("first"), "judged")
 
     hits = judged.where("group_size > 1 and doc_id is not null")
-    full = content.join(hits.select("doc_id", "file", "digest", "keep_id", "keep_file").distinct(), ["doc_id", "file"])
+    full = stored(content.join(hits.select("doc_id", "file", "digest", "keep_id", "keep_file").distinct(), ["doc_id", "file"]), "hits")
     pointed = full.where("doc_id = keep_id and file = keep_file").select("keep_id", "keep_file", F.col("text").alias("keep_text"))
     unequal = full.join(pointed, ["keep_id", "keep_file"]).where("text <> keep_text")
     # texts that merely share a digest, by their own bytes; none with a strong digest
