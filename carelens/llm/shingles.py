@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Bytes of text whose hashes are held at once; a longer text is hashed alone.
-CHUNK = 1 << 22
+CHUNK = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 #: One 64-bit number per byte value, so that no simple relation between letters shows in the hashes.
 BYTES = np.random.default_rng(20).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
