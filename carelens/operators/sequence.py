@@ -13,6 +13,8 @@ Results are exact; only the work is distributed.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,13 @@ from carelens.functions.columns import day_number
 _EPOCH = "1970-01-01 00:00:00"
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join in which null keys equal each other; the keys appear once."""
+    renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    same = [left[key].eqNullSafe(renamed[f"_right_{key}"]) for key in keys]
+    return left.join(renamed, reduce(and_, same)).drop(*[f"_right_{key}" for key in keys])
+
+
 def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
@@ -70,7 +79,7 @@ def sequence_context(df: DataFrame, entity: str | Sequence[str], bucket: str,
         *([F.sum("_n").over(Window.partitionBy(*ent)).alias(total)] if total else []),
     )
 
-    out = local.join(offsets, keys)
+    out = join_null_safe(local, offsets, keys)
     out = out.withColumn(position, (F.col("_off") + F.col("_p")).cast("int"))
     for i, name in enumerate(running):
         out = out.withColumn(name, F.col(f"_roff{i}") + F.col(f"_r{i}"))
@@ -96,7 +105,10 @@ def order_bucket(df: DataFrame, day_of: str, tiebreak: Sequence[str]) -> Column:
     """
     day = day_number(day_of)
     c = F.col(day_of)
-    if isinstance(df.schema[day_of].dataType, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(df.schema[day_of].dataType, T.TimestampType):
+        # minutes since the epoch: local ones run backwards when clocks change
+        return F.struct(F.floor(F.unix_seconds(c) / 60))
+    if isinstance(df.schema[day_of].dataType, T.TimestampNTZType):
         return F.struct(day, F.coalesce(F.hour(c) * 60 + F.minute(c), F.lit(-1)))
     if tiebreak and isinstance(df.schema[tiebreak[0]].dataType, T.IntegralType):
         ids = F.shiftright(F.col(tiebreak[0]).cast("long"), ID_RANGE_BITS)
@@ -138,7 +150,7 @@ def next_later(df: DataFrame, entity: str | Sequence[str], ts: str, name: str =
     x = x.withColumn("_in_day", F.min(ts).over(w))
     firsts = x.groupBy(*ent, "_day").agg(F.min(ts).alias("_first"))
     firsts = firsts.select(*ent, "_day", F.lead("_first").over(Window.partitionBy(*ent).orderBy("_day")).alias("_next_day"))
-    out = x.join(firsts, [*ent, "_day"])
+    out = join_null_safe(x, firsts, [*ent, "_day"])
     return out.withColumn(name, F.coalesce("_in_day", "_next_day")).drop("_day", "_us", "_in_day", "_next_day")
 
 

@@ -12,7 +12,7 @@ from carelens.operators.versions import version_history
 from carelens.plans.common import current_appointments, distinct_assignments, report
 from carelens.plans.sql_fragments import CURRENT_CTE, STATUS_SQL
 from carelens.schema import CANCELED, COMPLETED, NO_SHOW, TABLE_SCHEMAS
-from carelens.session import work_path
+from carelens.session import output_path
 from carelens.sources.sinks import write_extract
 from carelens.sources.tables import ClinicTables, load_tables, read_table
 from carelens.sources.views import MONTHLY_REVENUE_VIEW, PATIENT_SESSIONS_VIEW, register_views
@@ -41,7 +41,7 @@ def publish_current_appointments(t: ClinicTables, path: str) -> DataFrame:
 def appointment_current_table(spark: SparkSession, location: str) -> DataFrame:
     """Compute the current appointments, write them under the shared folder and read them back."""
     return publish_current_appointments(load_tables(spark, location),
-                                        work_path(spark, "tables", "appointment_current"))
+                                        output_path(spark, location, "tables", "appointment_current"))
 
 
 HISTORY_COLUMNS = ["appointment_id", "version_number", "status", "patient_id", "therapist_id",
@@ -58,7 +58,7 @@ def appointment_status_history(t: ClinicTables) -> DataFrame:
 def appointment_status_history_table(spark: SparkSession, location: str) -> DataFrame:
     """Build the version history, write it under the shared folder and read it back."""
     hist = appointment_status_history(load_tables(spark, location))
-    return write_extract(hist, work_path(spark, "tables", "appointment_status_history"))
+    return write_extract(hist, output_path(spark, location, "tables", "appointment_status_history"))
 
 
 @report
@@ -174,15 +174,3 @@ WHERE NOT EXISTS (SELECT 1 FROM care_assignments c WHERE c.patient_id = a.patien
 
 LOAD_CLINIC_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLE_SCHEMAS)
-
-
-def _register_views_sql() -> str:
-    from carelens.plans.extracts import PATIENT_SESSIONS_SQL
-    from carelens.plans.revenue import MONTHLY_REVENUE_SQL
-
-    tables = "\nUNION ALL\n".join(f"SELECT '{n}' AS name, count(*) AS row_count FROM {n}" for n in TABLE_SCHEMAS)
-    return (f"{tables}\nUNION ALL\nSELECT 'vw_patient_sessions', count(*) FROM ({PATIENT_SESSIONS_SQL})"
-            f"\nUNION ALL\nSELECT 'vw_monthly_revenue', count(*) FROM ({MONTHLY_REVENUE_SQL})")
-
-
-REGISTER_CLINIC_VIEWS_SQL = _register_views_sql()

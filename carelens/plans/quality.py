@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carelens.functions.columns import canonical_status
 from carelens.plans.sql_fragments import STATUS_SQL
 from carelens.schema import APPOINTMENT_STATUSES, SCORE_MAX, SCORE_MIN, TABLE_SCHEMAS
-from carelens.session import shared_dir, work_path
+from carelens.session import shared_dir, output_path
 from carelens.sources.tables import ClinicTables, load_tables
 
 
@@ -91,7 +91,7 @@ def quarantine_invalid_rows(spark: SparkSession, location: str) -> DataFrame:
     from carelens.sources.sinks import write_extract
 
     out = quarantine_invalid_rows_of(load_tables(spark, location))
-    return write_extract(out, work_path(spark, "quarantine", "invalid_rows"))
+    return write_extract(out, output_path(spark, location, "quarantine", "invalid_rows"))
 
 
 def validate_and_publish_tables(t: ClinicTables, path: str) -> DataFrame:
@@ -128,7 +128,7 @@ def validate_and_publish_tables(t: ClinicTables, path: str) -> DataFrame:
 
 def validate_and_publish(spark: SparkSession, location: str) -> DataFrame:
     """Validate the tables under ``location`` and publish them under the shared folder."""
-    return validate_and_publish_tables(load_tables(spark, location), work_path(spark, "published"))
+    return validate_and_publish_tables(load_tables(spark, location), output_path(spark, location, "published"))
 
 
 # Reference SQL (DuckDB, tables registered under their own names) stating what the

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -65,3 +66,8 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         path = f"{path}/run-{uuid.uuid4().hex[:12]}"
     return path
+
+
+def output_path(spark: SparkSession, location: str, *parts: str) -> str:
+    """A stable path under the shared folder for what a job writes from one source location."""
+    return work_path(spark, *parts, hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12])

@@ -41,21 +41,22 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatchError(f"table {name}: " + "; ".join(problems))
 
 
-# Paths whose stored schema already passed the check, per Spark application.
-_CHECKED: set[tuple[str, str]] = set()
+# Tables whose stored schema already passed the check, by their files, per Spark application.
+_CHECKED: set[tuple[str, str, int]] = set()
 
 
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Scan one raw table with its declared schema after checking the stored one.
 
-    The stored schema is read from file metadata once per application and path.
+    The schemas of all files are merged, so files that disagree on a type are an error. A table is checked again once its
+    list of files has changed.
     """
     declared = TABLE_SCHEMAS[name]
     path = table_path(location, name, fmt)
-    key = (spark.sparkContext.applicationId, path)
+    stored = spark.read.format(fmt).option("mergeSchema", "true").load(path)
+    key = (spark.sparkContext.applicationId, path, hash(frozenset(stored.inputFiles())))
     if key not in _CHECKED:
-        stored = spark.read.format(fmt).load(path).schema
-        check_schema(name, stored, declared)
+        check_schema(name, stored.schema, declared)
         _CHECKED.add(key)
     return spark.read.format(fmt).schema(declared).load(path)
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from carelens.schema import TABLE_SCHEMAS
-from carelens.session import work_path
+from carelens.session import output_path
 from carelens.sources.sinks import replace_partitions
 
 
@@ -42,15 +41,16 @@ def run_dir(spark: SparkSession, job: str, location: str) -> str:
 
     Rerunning the job on the same source resumes from its checkpoint.
     """
-    digest = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "streams", job, digest)
+    return output_path(spark, location, "streams", job)
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet table at ``path`` read with ``schema``, or no rows when it does not exist yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

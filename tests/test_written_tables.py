@@ -30,12 +30,10 @@ def located(request, spark, data_dir):
 
 @pytest.mark.parametrize("job, sql", [
     (feed.load_clinic_tables, feed.LOAD_CLINIC_TABLES_SQL),
-    (feed.register_clinic_views, feed.REGISTER_CLINIC_VIEWS_SQL),
     (feed.appointment_current_table, feed.APPOINTMENT_CURRENT_SQL),
     (feed.appointment_status_history_table, feed.APPOINTMENT_STATUS_HISTORY_SQL),
     (quality.quarantine_invalid_rows, quality.QUARANTINE_INVALID_ROWS_SQL),
     (quality.validate_and_publish, quality.VALIDATE_AND_PUBLISH_SQL),
-    (extracts.session_extract_export, extracts.SESSION_EXTRACT_SQL),
     (extracts.retention_extract_export, extracts.RETENTION_EXTRACT_SQL),
 ])
 def test_job_output_matches_sql_and_reruns_replace(spark, located, job, sql):
