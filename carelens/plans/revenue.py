@@ -24,7 +24,7 @@ from carelens.operators.periods import period_change, running_total
 from carelens.operators.ranking import leaderboard
 from carelens.operators.shares import share_of_total
 from carelens.plans.common import AS_OF, billed_sessions, current_appointments, report
-from carelens.plans.sql_fragments import CURRENT_CTE, INVOICES_CTE, half_up, pct
+from carelens.plans.sql_fragments import CURRENT_CTE, INVOICES_CTE, half_up, money, pct
 from carelens.schema import DENIED, PAID, PENDING
 from carelens.sources.tables import ClinicTables
 
@@ -108,6 +108,7 @@ def _invoices_by_patient(t: ClinicTables, *extra_keys: F.Column) -> DataFrame:
         F.sum("insurance_covered").alias("covered"),
         F.sum("patient_copay").alias("copay"),
         F.sum(F.when(F.col("payment_status") == DENIED, F.col("amount"))).alias("denied"),
+        F.count_if(F.col("payment_status") == DENIED).alias("denied_invoices"),
     )
 
 
@@ -159,6 +160,24 @@ def payer_mix_monthly(t: ClinicTables) -> DataFrame:
     return out.select("month", "insurance_type", _money(F.col("billed")).alias("billed"), "month_share")
 
 
+@report
+def payer_denial_trend(t: ClinicTables) -> DataFrame:
+    """Denied share of the billed amount per insurance type and billing month, with its change since the type's previous month.
+
+    Pending bills count as billed, so the rates of recent months may still rise.
+    """
+    per_patient = _invoices_by_patient(t, month_label("billing_date").alias("month"))
+    joined = per_patient.join(t.patients.select("patient_id", "insurance_type"), "patient_id")
+    out = joined.groupBy("insurance_type", "month").agg(
+        F.sum("invoices").alias("invoices"), F.sum("denied_invoices").alias("denied"),
+        _money(F.coalesce(F.sum("amount"), F.lit(0))).alias("billed"),
+        _money(F.coalesce(F.sum("denied"), F.lit(0))).alias("denied_amount"))
+    out = out.withColumn("denial_rate", percent("denied_amount", "billed"))
+    out = period_change(out, "month", "denial_rate", by=["insurance_type"], previous="previous_rate",
+                        change="rate_change", growth_pct=None)
+    return out.withColumn("rate_change", F.round("rate_change", 2))
+
+
 AGE_BUCKETS = ((0, 30, "0-30"), (31, 60, "31-60"), (61, 90, "61-90"))
 
 
@@ -345,6 +364,18 @@ SELECT month, insurance_type, CAST(billed AS DECIMAL(22,2)) AS billed,
 FROM g
 """
 
+PAYER_DENIAL_TREND_SQL = f"""{_BILLED},
+g AS (SELECT p.insurance_type, strftime(billing_date, '%Y-%m') AS month, count(*) AS invoices,
+             count(*) FILTER ({_DENIED}) AS denied, coalesce(sum(cents), 0) AS bc,
+             coalesce(sum(cents) FILTER ({_DENIED}), 0) AS dc
+      FROM b JOIN patients p ON b.patient_id = p.patient_id GROUP BY 1, 2),
+r AS (SELECT *, {pct('dc', 'bc')} AS denial_rate FROM g),
+l AS (SELECT *, lag(denial_rate) OVER (PARTITION BY insurance_type ORDER BY month) AS previous_rate FROM r)
+SELECT insurance_type, month, invoices, denied, {money('bc')} AS billed, {money('dc')} AS denied_amount,
+       denial_rate, previous_rate, round(denial_rate - previous_rate, 2) AS rate_change
+FROM l
+"""
+
 PAYER_AGING_SQL = f"""{_BILLED},
 x AS (SELECT p.insurance_type, amount, date_diff('day', billing_date, DATE '2025-06-30') AS age
       FROM b JOIN patients p ON b.patient_id = p.patient_id
