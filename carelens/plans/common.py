@@ -16,7 +16,7 @@ from carelens.sources.tables import ClinicTables, load_tables
 # Reports are computed for this date unless told otherwise.
 AS_OF = dt.date(2025, 6, 30)
 
-# Retention labels: over 90 idle days is Churned, over 45 is At Risk, otherwise Active.
+# Default retention labels: over 90 idle days is Churned, over 45 is At Risk, otherwise Active.
 CHURNED = "Churned"
 AT_RISK = "At Risk"
 ACTIVE = "Active"

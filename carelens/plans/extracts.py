@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +78,8 @@ RETENTION_COLUMNS = ["patient_id", "name", "age", "gender", "insurance_type", "r
 
 
 @report
-def retention_extract(t: ClinicTables, as_of: dt.date = AS_OF) -> DataFrame:
+def retention_extract(t: ClinicTables, as_of: dt.date = AS_OF,
+                      thresholds: Sequence[tuple[int, str]] = RETENTION_THRESHOLDS) -> DataFrame:
     """Retention measures per patient, assigned therapist name, specialty and frequency.
 
     Every assignment pairs with all of its patient's appointments and their notes, so
@@ -104,7 +106,7 @@ def retention_extract(t: ClinicTables, as_of: dt.date = AS_OF) -> DataFrame:
     days = F.datediff(F.lit(as_of), F.to_date("last_appointment"))
     out = (out.withColumn("miss_rate", percent("missed", "total_appointments"))
            .withColumn("days_inactive", days)
-           .withColumn("retention_status", recency_label("days_inactive", RETENTION_THRESHOLDS, ACTIVE))
+           .withColumn("retention_status", recency_label("days_inactive", thresholds, ACTIVE))
            .withColumn("avg_progress_score", rounded_mean("_sum", "_cnt")))
     return out.select(*RETENTION_COLUMNS)
 

@@ -8,6 +8,7 @@ a large share of all appointments, reaches every join as a handful of rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,7 +50,8 @@ def _sum_counts(names: list[str]) -> list[Column]:
 
 
 @report
-def patient_churn(t: ClinicTables, as_of: dt.date = AS_OF) -> DataFrame:
+def patient_churn(t: ClinicTables, as_of: dt.date = AS_OF,
+                  thresholds: Sequence[tuple[int, str]] = RETENTION_THRESHOLDS) -> DataFrame:
     """Per patient with an appointment: last visit, attendance, miss rate, idle days and label."""
     cur = current_appointments(t, ("patient_id", "appointment_date", "status"))
     per = status_breakdown(cur, ["patient_id"], "status",
@@ -60,7 +62,7 @@ def patient_churn(t: ClinicTables, as_of: dt.date = AS_OF) -> DataFrame:
     days = F.datediff(F.lit(as_of), F.col("last_appointment"))
     out = out.withColumn("miss_rate", percent("missed", "total_appointments"))
     out = out.withColumn("days_since_last_visit", days)
-    out = out.withColumn("retention_status", recency_label("days_since_last_visit", RETENTION_THRESHOLDS, ACTIVE))
+    out = out.withColumn("retention_status", recency_label("days_since_last_visit", thresholds, ACTIVE))
     return out.select("patient_id", "name", "insurance_type", "referral_source", "enrollment_date",
                       "last_appointment", "total_appointments", "completed", "missed", "miss_rate",
                       "days_since_last_visit", "retention_status")
@@ -74,16 +76,18 @@ def _churn_counts(churn: DataFrame, by: list[str]) -> DataFrame:
 
 
 @report
-def churn_by_insurance(t: ClinicTables, as_of: dt.date = AS_OF) -> DataFrame:
+def churn_by_insurance(t: ClinicTables, as_of: dt.date = AS_OF,
+                       thresholds: Sequence[tuple[int, str]] = RETENTION_THRESHOLDS) -> DataFrame:
     """Active, at-risk and churned patients and churn rate per insurance type."""
-    out = _churn_counts(patient_churn(t, as_of), ["insurance_type"])
+    out = _churn_counts(patient_churn(t, as_of, thresholds), ["insurance_type"])
     return out.select("insurance_type", "total_patients", "active", "at_risk", "churned", "churn_rate")
 
 
 @report
-def churn_by_insurance_referral(t: ClinicTables, as_of: dt.date = AS_OF) -> DataFrame:
+def churn_by_insurance_referral(t: ClinicTables, as_of: dt.date = AS_OF,
+                                thresholds: Sequence[tuple[int, str]] = RETENTION_THRESHOLDS) -> DataFrame:
     """Retention label counts and churn rate per insurance type and referral source."""
-    out = _churn_counts(patient_churn(t, as_of), ["insurance_type", "referral_source"])
+    out = _churn_counts(patient_churn(t, as_of, thresholds), ["insurance_type", "referral_source"])
     return out.select("insurance_type", "referral_source", "total_patients", "active", "at_risk",
                       "churned", "churn_rate")
 

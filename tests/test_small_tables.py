@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from carelens.operators.sequence import daily_sequence
-from carelens.plans import clinical, extracts, feed
+from carelens.plans import clinical, extracts, feed, retention
 from carelens.schema import TABLE_SCHEMAS
 from carelens.sources.tables import SchemaMismatchError, read_table, tables_from_frames
 
@@ -41,6 +41,14 @@ def test_session_extract_needs_the_assigned_therapist(small):
     assert list(map(tuple, rows)) == [(1, 7, 10, 100, 500)]
 
 
+def test_retention_labels_follow_the_given_thresholds(small):
+    ten_days_later = DAY.date() + dt.timedelta(10)
+    label = lambda *limits: {r.retention_status for r in retention.patient_churn(small, ten_days_later, *limits).collect()}
+    assert label() == {"Active"}
+    assert label(((10, "Churned"), (9, "At Risk"))) == {"At Risk"}
+    assert label(((9, "Churned"), (5, "At Risk"))) == {"Churned"}
+
+
 def test_concern_pairs_in_three_sessions(small):
     assert list(map(tuple, clinical.concern_pairs(small).collect())) == [("Grief", "Anger", 3)]
 
