@@ -32,7 +32,7 @@ from carelens.plans.common import (
     report,
 )
 from carelens.plans.sql_fragments import CURRENT_CTE, mean, pct
-from carelens.schema import CANCELED, COMPLETED, MISSED_STATUSES, NO_SHOW
+from carelens.schema import CANCELED, COMPLETED, MISSED_STATUSES, NO_SHOW, SCHEDULED
 from carelens.sources.tables import ClinicTables
 
 OUTCOME_CLASSES = {"completed": (COMPLETED,), "canceled": (CANCELED,), "no_shows": (NO_SHOW,)}
@@ -408,3 +408,46 @@ GROUP BY 1
 """
 
 REFERRAL_OUTCOMES_SQL = _referral_sql()
+
+
+#: Days between the visits that each assignment frequency plans.
+VISIT_INTERVALS = {"Weekly": 7, "Biweekly": 14, "Monthly": 31}
+
+
+@report
+def recall_list(t: ClinicTables, as_of: dt.date = AS_OF, churned_after: int = 90) -> DataFrame:
+    """Patients overdue for their planned visit with nothing booked, to be called before they drop out.
+
+    One row per assignment whose last completed visit lies further back than planned, but at most ``churned_after`` days.
+    """
+    day = F.to_date("appointment_date")
+    visits = current_appointments(t, ("patient_id", "therapist_id", "appointment_date", "status")).groupBy(
+        "patient_id", "therapist_id").agg(
+        F.max(F.when((F.col("status") == COMPLETED) & (day <= F.lit(as_of)), day)).alias("last_visit"),
+        F.count_if((F.col("status") == SCHEDULED) & (day > F.lit(as_of))).alias("booked"))
+    booked = visits.filter("booked > 0").select("patient_id").distinct()
+    planned = F.create_map(*[F.lit(x) for pair in VISIT_INTERVALS.items() for x in pair])[F.col("frequency")]
+    plans = t.care_assignments.filter(F.col("frequency").isin(list(VISIT_INTERVALS))).distinct()
+    out = plans.join(visits, ["patient_id", "therapist_id"]).withColumn(
+        "days_since_visit", F.datediff(F.lit(as_of), "last_visit"))
+    out = out.withColumn("days_overdue", F.col("days_since_visit") - planned)
+    out = out.filter((F.col("days_overdue") > 0) & (F.col("days_since_visit") <= churned_after))
+    out = out.join(booked, "patient_id", "left_anti").join(t.patients.select("patient_id", "name"), "patient_id")
+    return out.select("patient_id", "therapist_id", "name", "frequency", "last_visit", "days_since_visit", "days_overdue")
+
+
+RECALL_LIST_SQL = f"""
+WITH {CURRENT_CTE},
+x AS (SELECT DISTINCT patient_id, therapist_id, frequency,
+             CASE frequency WHEN 'Weekly' THEN 7 WHEN 'Biweekly' THEN 14 WHEN 'Monthly' THEN 31 END AS every,
+             (SELECT max(CAST(appointment_date AS DATE)) FROM cur
+              WHERE cur.patient_id = c.patient_id AND cur.therapist_id = c.therapist_id AND status = 'Completed'
+                AND CAST(appointment_date AS DATE) <= DATE '2025-06-30') AS last_visit
+      FROM care_assignments c),
+d AS (SELECT *, CAST(date_diff('day', last_visit, DATE '2025-06-30') AS INTEGER) AS days_since_visit FROM x)
+SELECT d.patient_id, therapist_id, name, frequency, last_visit, days_since_visit, days_since_visit - every AS days_overdue
+FROM d JOIN patients p ON p.patient_id = d.patient_id
+WHERE days_since_visit > every AND days_since_visit <= 90
+  AND NOT EXISTS (SELECT 1 FROM cur WHERE cur.patient_id = d.patient_id AND status = 'Scheduled'
+                  AND CAST(appointment_date AS DATE) > DATE '2025-06-30')
+"""
