@@ -102,6 +102,16 @@ def test_shingle_links(docs, texts, monkeypatch):
         assert {i: (r["n_shingles"], r["component_id"]) for i, r in rows(shingle_join.join_similar(docs, 4, 85)).items()} == expected
 
 
+def test_chain_of_links(spark, monkeypatch):
+    """Neighbours are similar, ends are not; a gap parts the chain in two."""
+    words = [f"w{i}" for i in range(700)]
+    chain = spark.createDataFrame([(i, " ".join(words[6 * i:6 * i + 100])) for i in range(90) if i not in (50, 51)], "doc_id long, text string")
+    for block in (256, 16, 1):
+        monkeypatch.setattr(shingle_join, "BLOCK", block)
+        found = rows(shingle_join.join_similar(chain, 4, 85))
+        assert {i: r["component_id"] for i, r in found.items()} == {i: 0 if i < 50 else 52 for i in found}
+
+
 def test_repeated_passages(docs, texts):
     earlier: set[bytes] = set()
     found = rows(repeated_passages.remove_repeated_passages(docs))
