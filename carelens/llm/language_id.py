@@ -1,8 +1,8 @@
 """Language identification by sparse logistic regression on character n-grams.
 
-Document frequencies are counted over all training documents by Spark. The weights of a few languages need far less:
-they are fitted on a bounded sample by follow-the-regularised-leader steps, whose elastic-net penalty leaves most n-grams without weight,
-and then travel with the tasks that score the corpus.
+Document frequencies and the slopes of the loss are summed over all training documents by Spark, so neither the order of the rows nor the
+size of a language decides what is learned. Each pass makes one follow-the-regularised-leader step, whose elastic-net penalty leaves
+most n-grams without weight. The weights then travel with the tasks that score the corpus.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ from carelens.llm.corpus import held_out, read_documents, texts
 BUCKETS = 1 << 15
 #: Characters read at once; a longer text is read alone.
 CHUNK = 1 << 20
+#: Buckets whose slopes travel in one row.
+PART = 1 << 10
+#: Divisors of the scores to choose from.
+HEATS = np.geomspace(0.05, 20, 121)
 #: Low code points as one space where they are no letters.
 LETTERS = np.array([i if chr(i).isalpha() else 32 for i in range(0x250)], np.uint32)
 
@@ -74,49 +78,11 @@ def _document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
     yield pd.DataFrame({"bucket": there, "n": total[there]})
 
 
-def _sparse_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            buckets, n = np.unique(gram_buckets([text])[0], return_counts=True)
-            inside = buckets < BUCKETS
-            rows.append((buckets[inside], (n[inside] / max(len(text), 1)).astype(np.float32)))
-        yield pd.DataFrame({"lang": batch["lang"], "buckets": [r[0] for r in rows], "shares": [r[1] for r in rows]})
-
-
 def softmax(z: np.ndarray) -> np.ndarray:
     e = np.exp(z - z.max(axis=-1, keepdims=True))
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit_leader(examples: list[tuple[np.ndarray, np.ndarray, int]], n_classes: int, rate: float = 0.5, l1: float = 0.02,
-               l2: float = 0.01, passes: int = 3) -> np.ndarray:
-    """Weights of a multinomial regression by proximal follow-the-regularised-leader steps, one example at a time."""
-    pull, squares = np.zeros((2, BUCKETS + 1, n_classes))
-
-    def weights(rows) -> np.ndarray:
-        z, n = pull[rows], squares[rows]
-        return np.where(np.abs(z) <= l1, 0, (np.sign(z) * l1 - z) / ((1 + np.sqrt(n)) / rate + l2))
-
-    for _ in range(passes):
-        for buckets, values, label in examples:
-            w = weights(buckets)
-            slope = softmax(values @ w)
-            slope[label] -= 1
-            gradient = values[:, None] * slope
-            old = squares[buckets]
-            new = old + gradient ** 2
-            pull[buckets] += gradient - (np.sqrt(new) - np.sqrt(old)) / rate * w
-            squares[buckets] = new
-    return weights(slice(None))
-
-
-def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the scores that makes the chances of unseen documents most honest."""
-    loss = lambda t: -np.log(np.maximum(softmax(scores / t)[np.arange(len(labels)), labels], 1e-12)).mean()
-    return float(min(np.geomspace(0.05, 20, 121), key=loss)) if len(labels) else 1.0
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """Weights per bucket and language, already scaled by inverse document frequency and temperature."""
@@ -124,56 +90,105 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: np.ndarray
 
+    def scores(self, grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """One row of scores per text, from its `gram_buckets`."""
+        lengths = np.maximum(np.diff([*starts, grams.shape[1]]) - 2, 1)
+        return np.stack([np.add.reduceat(column[grams[0]] + column[grams[1]], starts) / lengths
+                         for column in np.ascontiguousarray(self.weights.T)], axis=1)
+
     def chances(self, all_texts: list[str]) -> np.ndarray:
         """One row of chances per text."""
-        found = []
-        for chunk in chunks(all_texts):
-            grams, starts = gram_buckets(chunk)
-            lengths = np.maximum(np.diff([*starts, grams.shape[1]]) - 2, 1)
-            found.append(softmax(np.stack([
-                np.add.reduceat(column[grams[0]] + column[grams[1]], starts) / lengths
-                for column in np.ascontiguousarray(self.weights.T)], axis=1)))
-        return np.concatenate(found)
+        return np.concatenate([softmax(self.scores(*gram_buckets(chunk))) for chunk in chunks(all_texts)])
 
 
-def fit_languages(docs: DataFrame, sample_size: int = 4000) -> LanguageModel:
-    """Learn the languages in ``lang`` from ``text``.
+def _labelled(model: LanguageModel, batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Grams, starts and language numbers of some texts at a time."""
+    number = {lang: i for i, lang in enumerate(model.languages)}
+    for batch in batches:
+        labels, at = batch["lang"].map(number).to_numpy(np.int64), 0
+        for chunk in chunks(batch["text"].tolist()):
+            yield *gram_buckets(chunk), labels[at:at + len(chunk)]
+            at += len(chunk)
+
 
-    Document frequencies cover all rows. Weights and temperature come from `sample_size` rows, drawn by a hash of the text;
-    a fifth of them only sets the temperature.
+def _slopes(known: DataFrame, model: LanguageModel, shares: np.ndarray) -> np.ndarray:
+    """Slope of the loss for each bucket and language over all rows; `shares` is the weight of one text of each language."""
+    n_languages = len(model.languages)
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((n_languages, BUCKETS + 1))
+        for grams, starts, labels in _labelled(model, batches):
+            slope = softmax(model.scores(grams, starts))
+            slope[np.arange(len(labels)), labels] -= 1
+            spans = np.diff([*starts, grams.shape[1]])
+            slope *= (shares[labels] / np.maximum(spans - 2, 1))[:, None]
+            two, three = grams.astype(np.intp)
+            for sums, column in zip(total, slope.T, strict=True):
+                each = np.repeat(column, spans)
+                sums += np.bincount(two, each, BUCKETS + 1) + np.bincount(three, each, BUCKETS + 1)
+        yield pd.DataFrame({"part": range(BUCKETS // PART), "slopes": [total[:, i:i + PART].tobytes() for i in range(0, BUCKETS, PART)]})
+
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "slopes": [sum(map(np.frombuffer, rows["slopes"])).tobytes()]})
+
+    slopes = np.zeros((BUCKETS + 1, n_languages))
+    for row in known.mapInPandas(add, "part int, slopes binary").groupBy("part").applyInPandas(join, "part int, slopes binary").collect():
+        slopes[row.part * PART:(row.part + 1) * PART] = np.frombuffer(row.slopes).reshape(n_languages, PART).T
+    return slopes
+
+
+def fit_temperature(known: DataFrame, model: LanguageModel) -> float:
+    """The divisor of the scores that makes the chances of unseen documents most honest."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(len(HEATS))
+        for grams, starts, labels in _labelled(model, batches):
+            scores, rows = model.scores(grams, starts), np.arange(len(labels))
+            total += [-np.log(np.maximum(softmax(scores / heat)[rows, labels], 1e-12)).sum() for heat in HEATS]
+        yield pd.DataFrame({"heat": range(len(HEATS)), "loss": total})
+
+    losses = known.mapInPandas(add, "heat int, loss double").groupBy("heat").agg(F.sum("loss").alias("loss")).toPandas()
+    return float(HEATS[losses["heat"][losses["loss"].argmin()]]) if losses["loss"].any() else 1.0
+
+
+def fit_languages(docs: DataFrame, rate: float = 3.0, l1: float = 0.004, l2: float = 0.01, passes: int = 5) -> LanguageModel:
+    """Learn every language in ``lang`` from ``text``.
+
+    All rows with both take part, and each language has the same weight however many texts it has. A fifth of the texts, by their hash, only
+    sets the temperature, unless a language has no others.
     """
-    known = docs.where("text is not null and lang is not null").select("lang", "text")
-    n = known.count()
+    known = docs.where("text is not null and lang is not null").select("lang", "text", (F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("aside"))
+    sizes = sorted(known.groupBy("lang").agg(F.count("*"), F.count_if(~F.col("aside"))).collect())
+    if not sizes:
+        return LanguageModel(("und",), np.zeros((BUCKETS + 1, 1), np.float32))
+    languages, n_texts, n_learned = zip(*sizes, strict=True)
     counted = known.select("text").mapInPandas(_document_frequencies, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     frequencies = np.zeros(BUCKETS + 1)
     for row in counted.toPandas().itertuples(index=False):
         frequencies[row.bucket] = row.n
-    rarity = np.log((1 + n) / (1 + frequencies))
+    rarity = 10 * np.log((1 + sum(n_texts)) / (1 + frequencies))[:, None]
     rarity[BUCKETS] = 0
-    # an even share of all texts by their hash, then the exact number of rows
-    share = min(1.0, 1.5 * sample_size / max(n, 1))
-    drawn = known.withColumn("_order", F.xxhash64("text")).where((F.pmod("_order", F.lit(1_000_003)) < share * 1_000_003))
-    sample = drawn.mapInPandas(_sparse_counts, "lang string, buckets array<int>, shares array<float>").limit(sample_size).toPandas()
-    languages = tuple(sorted(sample["lang"].unique()))
-    if not languages:
-        return LanguageModel(("und",), np.zeros((BUCKETS + 1, 1), np.float32))
-    examples = [(np.asarray(b), np.asarray(s) * rarity[b] * 10, languages.index(lang))
-                for lang, b, s in sample.itertuples(index=False)]
-    order = np.random.default_rng(7).permutation(len(examples))
-    fifth = len(examples) // 5
-    weights = fit_leader([examples[i] for i in order[fifth:]], len(languages))
-    unseen = [examples[i] for i in order[:fifth]]
-    heat = fit_temperature(np.array([v @ weights[b] for b, v, _ in unseen]).reshape(len(unseen), -1), np.array([y for *_, y in unseen], int))
-    return LanguageModel(languages, (weights * rarity[:, None] * 10 / heat).astype(np.float32))
+
+    aside = F.col("aside") & ~F.col("lang").isin([lang for lang, n in zip(languages, n_learned, strict=True) if not n])
+    shares = 1 / np.array([learned or n for n, learned in zip(n_texts, n_learned, strict=True)])
+    pull, squares, weights = np.zeros((3, BUCKETS + 1, len(languages)))
+    for step in range(1, passes + 1):
+        slopes = rarity * _slopes(known.where(~aside).select("lang", "text"), LanguageModel(languages, (weights * rarity).astype(np.float32)), shares)
+        old, squares = squares, squares + slopes ** 2
+        pull += slopes - (np.sqrt(squares) - np.sqrt(old)) / rate * weights
+        weights = np.where(np.abs(pull) <= l1 * step, 0, (np.sign(pull) * l1 * step - pull) / ((1 + np.sqrt(squares)) / rate + l2))
+    model = LanguageModel(languages, (weights * rarity).astype(np.float32))
+    heat = fit_temperature(known.where(aside).select("lang", "text"), model)
+    return LanguageModel(languages, (model.weights / heat).astype(np.float32))
 
 
-def identify_languages(docs: DataFrame, sample_size: int = 4000) -> DataFrame:
+def identify_languages(docs: DataFrame) -> DataFrame:
     """Learn from the documents outside the held-out quarter and predict the language of all.
 
     Returns one row per input row: ``doc_id``, ``held_out``, ``lang_pred`` and ``score``, the calibrated chance. Texts that are
     null or have no letter are ``und`` with score 0. An empty table gives no rows; without any known language all are ``und``.
     """
-    model = fit_languages(docs.where(~held_out()), sample_size)
+    model = fit_languages(docs.where(~held_out()))
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

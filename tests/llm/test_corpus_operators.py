@@ -192,6 +192,16 @@ def test_held_out_accuracy(spark, data_dir):
     assert quality.where("quality = predicted").count() >= 0.95 * quality.count()
 
 
+def test_rare_language_at_the_end(spark):
+    """Every language is learned, wherever its rows lie and however few they are."""
+    draw = random.Random(4)
+    spanish = "una ventana pequeña junto al jardín donde crecen las flores que mi abuela plantó ayer".split()
+    rows = [(i, " ".join(draw.choices(WORDS if i < 9000 else spanish, k=9)), "en" if i < 9000 else "es") for i in range(9012)]
+    cases = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify_languages(cases).join(cases, "doc_id")
+    assert found.groupBy("lang", "lang_pred").count().orderBy("lang").collect() == [("en", "en", 9000), ("es", "es", 12)]
+
+
 def test_empty_tables(docs, spark):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, quality int")
     for operator in (exact_dedup.deduplicate, quality_rules.quality_rules, shingle_join.join_similar, repeated_passages.remove_repeated_passages,
