@@ -98,7 +98,7 @@ def _packed(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "body": [compress(text.encode("utf-8", "replace")) for text in batch["text"]]})
 
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(pack, "doc_id long, body binary")
+    return docs.select("doc_id", "text").mapInPandas(pack, "doc_id long, body binary")
 
 
 def earliest(raw: np.ndarray, sizes: np.ndarray, ids: np.ndarray, length: int) -> list[np.ndarray]:
@@ -220,8 +220,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                 rows.append((doc_id, len(text), len(text) - len(left), spans, hashlib.sha256(left).hexdigest(), left))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return _packed(texts(docs).withColumn("doc_id", F.col("doc_id").cast("long"))).join(ranges, "doc_id", "left").mapInPandas(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    content = texts(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
+    raw = F.col("text").cast("binary")
+    whole = content.where("doc_id is null").select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+        F.lit(0).cast("long").alias("n_spans"), F.sha2(raw, 256).alias("kept_sha256"), raw.alias("kept"))
+    return _packed(content.where("doc_id is not null")).join(ranges, "doc_id", "left").mapInPandas(
+        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").union(whole)
 
 
 def documents_without_repeats(spark: SparkSession, location: str) -> DataFrame:

@@ -127,6 +127,15 @@ def test_repeated_passages(docs, texts):
         assert found[i]["n_spans"] == len(re.findall(b"x+", bytes(gone)))
 
 
+def test_passages_without_an_id(spark):
+    """Rows without an id stay whole, and no other row loses what they hold."""
+    text = " ".join(WORDS)
+    cases = spark.createDataFrame([(None, text), (None, text), (None, None), (2**60 + 1, text), (2**60 + 2, text)], "doc_id long, text string")
+    found = repeated_passages.remove_repeated_passages(cases).collect()
+    left = Counter((r["doc_id"], r["n_removed"], bytes(r["kept"]).decode(), r["kept_sha256"] == hashlib.sha256(r["kept"]).hexdigest()) for r in found)
+    assert left == {(None, 0, text, True): 2, (None, 0, "", True): 1, (2**60 + 1, 0, text, True): 1, (2**60 + 2, len(text), "", True): 1}
+
+
 def test_suffix_order():
     draw = random.Random(1)
     strings = [bytes(draw.choices(b"ab", k=9)) for _ in range(300)]
