@@ -113,19 +113,36 @@ def earliest(raw: np.ndarray, sizes: np.ndarray, ids: np.ndarray, length: int) -
     return np.split(smallest[classes], first[1:])
 
 
+def _unequal(data: bytes, starts: np.ndarray, sizes: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Numbers of the stretches whose bytes differ from those of their head."""
+    others = np.flatnonzero(heads != np.arange(len(heads)))
+    found = []
+    for at in range(0, len(others), 1 << 16):  # bounds the lists of numbers
+        some = others[at:at + (1 << 16)]
+        own, head = (np.stack([starts[i], starts[i] + sizes[i]]).tolist() for i in (some, heads[some]))
+        found += [i for i, a, b, c, d in zip(some.tolist(), *own, *head, strict=True) if data[a:b] != data[c:d]]
+    return np.array(found, np.int64)
+
+
 def _repeats(stretches: pd.DataFrame, length: int) -> pd.DataFrame:
     """Byte ranges of documents that a smaller document holds, from all stretches of a bucket."""
-    raw = np.frombuffer(b"".join(stretches["bytes"]), np.uint8)
+    data = b"".join(stretches["bytes"])
+    raw = np.frombuffer(data, np.uint8)
     column = lambda name, kind: np.frombuffer(b"".join(stretches[name]), kind)
     anchors, ids, places, sizes = column("anchors", np.uint64), column("ids", np.int64), column("places", np.int64), column("sizes", np.int64)
     starts = np.cumsum(sizes) - sizes
     # equal stretches are compared once, for the smallest document that has them
     digest = span_hashes(prefix_hashes(raw), starts, starts + sizes) ^ sizes.astype(np.uint64)
-    order = np.lexsort((ids, digest, anchors))
-    new = np.concatenate([[True], (anchors[order][1:] != anchors[order][:-1]) | (digest[order][1:] != digest[order][:-1])])
-    heads = order[new]
-    kind = np.empty(len(order), np.int64)
-    kind[order] = np.cumsum(new) - 1
+    while True:
+        order = np.lexsort((ids, digest, anchors))
+        new = np.concatenate([[True], (anchors[order][1:] != anchors[order][:-1]) | (digest[order][1:] != digest[order][:-1])])
+        heads = order[new]
+        kind = np.empty(len(order), np.int64)
+        kind[order] = np.cumsum(new) - 1
+        unequal = _unequal(data, starts, sizes, heads[kind])
+        if not len(unequal):
+            break
+        digest[unequal] += np.uint64(1)  # stretches that merely share a digest part here
     alone = np.unique(anchors[heads], return_inverse=True, return_counts=True)
     several = np.flatnonzero(alone[2][alone[1]] > 1)
     mixed: dict[int, np.ndarray] = {}

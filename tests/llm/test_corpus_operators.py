@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -136,6 +137,16 @@ def test_passages_without_an_id(spark):
     assert left == {(None, 0, text, True): 2, (None, 0, "", True): 1, (2**60 + 1, 0, text, True): 1, (2**60 + 2, len(text), "", True): 1}
 
 
+def test_stretches_that_share_a_digest(monkeypatch):
+    """Equal digests alone remove nothing: the bytes decide."""
+    monkeypatch.setattr(repeated_passages, "span_hashes", lambda prefixes, starts, ends: np.zeros(len(starts), np.uint64))
+    parts = [b"a" * 60, b"b" * 60, b"c" * 60, b"b" * 60]
+    pack = lambda values, kind=np.int64: [np.array(values, kind).tobytes()]
+    found = repeated_passages._repeats(pd.DataFrame({
+        "bytes": [b"".join(parts)], "anchors": pack([7] * 4, np.uint64), "ids": pack([1, 2, 3, 4]), "places": pack([0] * 4), "sizes": pack([60] * 4)}), 50)
+    assert found.to_numpy().tolist() == [[4, 0, 60]]
+
+
 def test_suffix_order():
     draw = random.Random(1)
     strings = [bytes(draw.choices(b"ab", k=9)) for _ in range(300)]
