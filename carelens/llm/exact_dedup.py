@@ -63,25 +63,40 @@ def deduplicate(docs: DataFrame, digest=sha256) -> DataFrame:
     judged = stored(arrivals.join(state, "digest").select("*", F.col("first.doc_id").alias("keep_id"), F.col("first.file").alias("keep_file")).drop("first"), "judged")
 
     hits = judged.where("group_size > 1 and doc_id is not null")
-    full = stored(content.join(hits.select("doc_id", "file", "digest", "keep_id", "keep_file").distinct(), ["doc_id", "file"]), "hits")
-    pointed = full.where("doc_id = keep_id and file = keep_file").select("keep_id", "keep_file", F.col("text").alias("keep_text"))
-    unequal = full.join(pointed, ["keep_id", "keep_file"]).where("text <> keep_text")
+    # with the digest, as an id may stand on several texts
+    full = stored(content.withColumn("digest", digest(F.col("text"))).join(
+        hits.select("doc_id", "file", "digest", "keep_id", "keep_file").distinct(), ["doc_id", "file", "digest"]), "hits")
+    pointed = full.where("doc_id = keep_id and file = keep_file").select("keep_id", "keep_file", "digest", F.col("text").alias("keep_text"))
+    unequal = full.join(pointed, ["keep_id", "keep_file", "digest"]).where("text <> keep_text")
     # texts that merely share a digest, by their own bytes; none with a strong digest
     parted = stored(unequal.select("doc_id", "file", "digest", "text"), "collisions")
     own = parted.groupBy("digest", "text").agg(F.min("doc_id").alias("own_id"), F.count("*").alias("own_size"))
-    moved = parted.join(own, ["digest", "text"]).select("doc_id", "file", "own_id", "own_size")
+    moved = parted.join(own, ["digest", "text"]).select("doc_id", "file", "digest", "own_id", "own_size")
     left = parted.groupBy("digest").agg(F.count("*").alias("left_size"))
     keep_id = F.coalesce("own_id", "keep_id")
-    return judged.join(moved, ["doc_id", "file"], "left").join(left, "digest", "left").select(
+    return judged.join(moved, ["doc_id", "file", "digest"], "left").join(left, "digest", "left").select(
         "doc_id", keep_id.alias("keep_id"),
         F.coalesce("own_size", F.col("group_size") - F.coalesce("left_size", F.lit(0))).alias("group_size"),
         keep_id.eqNullSafe(F.col("doc_id")).alias("kept"), "text_sha256")
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """The documents without the copies of others, all columns as they are."""
-    copies = deduplicate(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """One row of each text, all columns as they are.
+
+    An id that stands on one row tells which row to drop. Rows that repeat an id or have none are told apart by their texts.
+    """
+    judged = stored(deduplicate(docs).select("doc_id", "kept", "text_sha256"), "verdicts")
+    per_id = judged.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"), F.bool_and("kept").alias("kept"))
+    marked = stored(per_id.where("n > 1 or not kept"), "marked-ids")
+    repeated = marked.where("n > 1").select("doc_id")
+    plain = docs.where("doc_id is not null").join(marked.select("doc_id"), "doc_id", "left_anti")
+
+    stays = judged.where("kept")
+    stays = stays.join(repeated, "doc_id", "left_semi").union(stays.where("doc_id is null")).distinct().select(F.col("doc_id").alias("_keep_id"), "text_sha256")
+    unclear = docs.join(repeated, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
+    one_each = unclear.withColumn("_text", F.coalesce("text", F.lit(""))).withColumn("_digest", sha256(normalised("_text"))).dropDuplicates(["doc_id", "_digest"])
+    kept = one_each.join(stays, F.col("doc_id").eqNullSafe(F.col("_keep_id")) & (F.col("_digest") == F.col("text_sha256")), "left_semi")
+    return plain.select(docs.columns).union(kept.select(docs.columns))
 
 
 def document_copies(spark: SparkSession, location: str) -> DataFrame:

@@ -72,6 +72,14 @@ def test_exact_copies(docs, texts, digest):
         assert r["text_sha256"] == hashlib.sha256(plain[i].encode()).hexdigest()
 
 
+def test_one_row_of_each_text(spark):
+    """Repeated rows, rows without an id and an id with two texts."""
+    cases = [(1, "a"), (1, "a"), (2, "b"), (3, "b"), (4, "c"), (4, "b"), (None, "d"), (None, "d"), (None, "a"), (None, None), (None, ""), (5, "e  e"), (6, "e e")]
+    found = exact_dedup.distinct_documents(spark.createDataFrame([(text, i) for i, text in cases], "text string, doc_id long"))
+    assert found.columns == ["text", "doc_id"]
+    assert Counter((r["doc_id"], r["text"] or "") for r in found.collect()) == Counter([(1, "a"), (2, "b"), (4, "c"), (None, "d"), (None, ""), (5, "e  e")])
+
+
 def test_quality_measures(docs, texts):
     found = rows(quality_rules.quality_rules(docs))
     for i, text in texts.items():
