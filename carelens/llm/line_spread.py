@@ -22,7 +22,8 @@ def _lines(docs: DataFrame, site: str) -> DataFrame:
 
 def line_key(line: Column) -> Column:
     """Two hashes of a line without the white space around it."""
-    return F.struct(F.xxhash64(F.trim(line)).alias("a"), F.hash(F.trim(line)).alias("b"))
+    bare = F.btrim(line, F.lit(" \t\n\v\f\r"))
+    return F.struct(F.xxhash64(bare).alias("a"), F.hash(bare).alias("b"))
 
 
 def shared_lines(docs: DataFrame, site: str, min_sites: int, sketch_bits: int = 10) -> DataFrame:

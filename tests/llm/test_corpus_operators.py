@@ -212,6 +212,13 @@ def test_shared_lines(spark):
     assert {(r["doc_id"], r["text"]) for r in found.collect()} == {(9, "Copied."), *((i, f"Own text {i}.\n") for i in range(5))}
 
 
+def test_shared_lines_in_other_white_space(spark):
+    around = ["{}", "{}\r", "\t{}", " {}\f", "\v{} \r"]
+    cases = spark.createDataFrame([(i, f"Own text {i}.\n{form.format('Shared notice.')}", f"site{i}") for i, form in enumerate(around)],
+                                  "doc_id long, text string, source string")
+    assert {i: r["text"] for i, r in rows(line_spread.remove_shared_lines(cases, min_sites=5)).items()} == {i: f"Own text {i}." for i in range(5)}
+
+
 def test_held_out_accuracy(spark, data_dir):
     location = f"{data_dir}/sf0.01"
     languages = language_id.document_languages(spark, location).where("held_out").join(spark.read.parquet(f"{location}/documents.parquet"), "doc_id")
