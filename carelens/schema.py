@@ -1,4 +1,4 @@
-"""Declared schemas of the eight raw clinic tables and the status vocabularies."""
+"""Declared schemas of the raw clinic tables and the status vocabularies."""
 
 from __future__ import annotations
 
@@ -65,6 +65,21 @@ SESSION_CONCERNS = T.StructType([
     T.StructField("concern_id", T.LongType()),
 ])
 
+PAYMENTS = T.StructType([
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("billing_id", T.LongType()),
+    T.StructField("payment_date", T.DateType()),
+    T.StructField("payer", T.StringType()),
+    T.StructField("paid_amount", T.DecimalType(12, 2)),
+])
+
+THERAPIST_HOURS = T.StructType([
+    T.StructField("therapist_id", T.LongType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("weekly_hours", T.DecimalType(12, 2)),
+    T.StructField("session_minutes", T.IntegerType()),
+])
+
 # Table name (file name without extension) -> declared schema, in load order.
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "patients": PATIENTS,
@@ -77,6 +92,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "session_concerns": SESSION_CONCERNS,
 }
 
+# With the tables that only billing and scheduling need.
+ALL_TABLE_SCHEMAS: dict[str, T.StructType] = TABLE_SCHEMAS | {"payments": PAYMENTS, "therapist_hours": THERAPIST_HOURS}
+
 # Canonical appointment statuses, in the spelling reports use.
 COMPLETED = "Completed"
 CANCELED = "Canceled"

@@ -1,19 +1,20 @@
-"""Typed scans of the eight raw clinic tables.
+"""Typed scans of the raw clinic tables.
 
 Every table is read with its declared schema (``carelens.schema``); nothing is
-inferred. Before the scan is built, the file's own schema (footer metadata only)
-is compared with the declaration, so a missing column or a column of another
+inferred. Before the scan is built, the schema of each of its files (footer metadata
+only) is compared with the declaration, so a missing column or a column of another
 type fails loudly instead of silently reading as NULL.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from carelens.schema import TABLE_SCHEMAS
+from carelens.schema import ALL_TABLE_SCHEMAS, TABLE_SCHEMAS
 
 
 class SchemaMismatchError(ValueError):
@@ -41,28 +42,34 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatchError(f"table {name}: " + "; ".join(problems))
 
 
-# Tables whose stored schema already passed the check, by their files, per Spark application.
-_CHECKED: set[tuple[str, str, int]] = set()
+# Files whose schema already passed the check, with size and time of their last change, per Spark application.
+_CHECKED: set[tuple[str, str, str, int, object]] = set()
+#: Footers read at the same time.
+READERS = 16
 
 
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Scan one raw table with its declared schema after checking the stored one.
+    """Scan one raw table with its declared schema after checking the schema of every file.
 
-    The schemas of all files are merged, so files that disagree on a type are an error. A table is checked again once its
-    list of files has changed.
+    A merged schema would hide a column that only some files lack. Files are listed on every call, and those that are new or have
+    changed since their last check are read again (the footer only).
     """
-    declared = TABLE_SCHEMAS[name]
+    declared = ALL_TABLE_SCHEMAS[name]
     path = table_path(location, name, fmt)
-    stored = spark.read.format(fmt).option("mergeSchema", "true").load(path)
-    key = (spark.sparkContext.applicationId, path, hash(frozenset(stored.inputFiles())))
-    if key not in _CHECKED:
-        check_schema(name, stored.schema, declared)
-        _CHECKED.add(key)
+    listed = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime").collect()
+    keys = {row["path"]: (spark.sparkContext.applicationId, name, *row) for row in listed}
+    unchecked = [file for file, key in keys.items() if key not in _CHECKED]
+    if unchecked:
+        with ThreadPool(READERS) as readers:
+            found = readers.map(lambda file: spark.read.format(fmt).load(file).schema, unchecked)
+        for file, stored in zip(unchecked, found, strict=True):
+            check_schema(name, stored, declared)
+            _CHECKED.add(keys[file])
     return spark.read.format(fmt).schema(declared).load(path)
 
 
 class ClinicTables:
-    """The eight raw tables as lazy DataFrames; reports are functions of this bundle.
+    """The raw tables as lazy DataFrames; reports are functions of this bundle.
 
     A table is scanned (and its stored schema checked) the first time a report asks
     for it, so a report pays only for the tables it reads.
@@ -74,7 +81,7 @@ class ClinicTables:
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLE_SCHEMAS:
+        if name.startswith("_") or name not in ALL_TABLE_SCHEMAS:
             raise AttributeError(name)
         if name not in self._frames:
             self._frames[name] = self._loader(name)
@@ -85,11 +92,12 @@ class ClinicTables:
         return self._spark
 
     def items(self) -> list[tuple[str, DataFrame]]:
+        """The eight tables that every clinic delivers."""
         return [(name, getattr(self, name)) for name in TABLE_SCHEMAS]
 
 
 def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> ClinicTables:
-    """The eight tables stored as ``<location>/<table>.<fmt>``, scanned on first use."""
+    """The tables stored as ``<location>/<table>.<fmt>``, scanned on first use."""
     return ClinicTables(lambda name: read_table(spark, location, name, fmt), spark)
 
 

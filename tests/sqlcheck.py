@@ -8,13 +8,13 @@ import math
 
 import duckdb
 
-from carelens.schema import TABLE_SCHEMAS
+from carelens.schema import ALL_TABLE_SCHEMAS
 
 
 def duck(location: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the eight tables as views under their own names."""
+    """A DuckDB connection with the clinic tables as views under their own names."""
     con = duckdb.connect()
-    for name in TABLE_SCHEMAS:
+    for name in ALL_TABLE_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/{name}.parquet')")
     return con
 

@@ -49,6 +49,12 @@ def test_retention_labels_follow_the_given_thresholds(small):
     assert label(((9, "Churned"), (5, "At Risk"))) == {"Churned"}
 
 
+def test_concern_frequency_counts_links_and_known_patients(small):
+    rows = {r[0]: r[4:] for r in map(tuple, clinical.concern_frequency(small).collect())}
+    # seven links to sessions without a note, so no patient is known; there is one note in all
+    assert rows == {1: (3, 0, 300.0), 2: (3, 0, 300.0), 3: (1, 0, 100.0)}
+
+
 def test_concern_pairs_in_three_sessions(small):
     assert list(map(tuple, clinical.concern_pairs(small).collect())) == [("Grief", "Anger", 3)]
 
@@ -74,3 +80,13 @@ def test_missing_and_mistyped_columns_are_errors(spark, tmp_path):
     good.drop("specialty").write.mode("overwrite").parquet(path)
     with pytest.raises(SchemaMismatchError):
         read_table(spark, str(tmp_path), "therapists")
+
+
+def test_column_missing_in_one_file_is_an_error(spark, tmp_path):
+    path = f"{tmp_path}/therapists.parquet"
+    good = spark.createDataFrame(ROWS["therapists"], TABLE_SCHEMAS["therapists"])
+    good.write.parquet(path)
+    assert read_table(spark, str(tmp_path), "therapists").count() == 2
+    good.drop("specialty").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatchError):
+        read_table(spark, str(tmp_path), "therapists")
