@@ -26,7 +26,7 @@ IS_BREAK = np.zeros(256, bool)
 IS_BREAK[[*b".,;:!?", *range(10, 14)]] = True
 IS_GAP = IS_SPACE | IS_BREAK
 #: Words counted in one automaton, and bits of the table of frequent pairs, whose size does not grow with the corpus.
-HELD, TABLE = 1 << 21, 1 << 25
+HELD, TABLE = 1 << 20, 1 << 25
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 COLUMNS = [f"w{i + 1}" for i in range(LONGEST)]
 COUNTS = ", ".join(f"{c} long" for c in COLUMNS) + ", count long"
@@ -36,17 +36,12 @@ def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * FACTOR + second)
 
 
-def _language(lang: str) -> np.uint64:
-    """Stands for a language where others stand for words."""
-    return np.uint64(xxh64_intdigest(lang.encode()) | 1)
-
-
 class _Text:
     """Words of some texts in one language: symbols that differ between languages, and the number of words to the end of each one's piece."""
 
     def __init__(self, raw: list[bytes], lang: str) -> None:
         self.words = split_words(raw, IS_GAP, LOWER)
-        self.symbols = np.maximum(mix(self.words.hashes ^ _language(lang)), np.uint64(1))
+        self.symbols = np.maximum(mix(self.words.hashes ^ np.uint64(xxh64_intdigest(lang.encode()))), np.uint64(1))
         piece = np.cumsum(IS_BREAK[self.words.data])[self.words.starts]
         self.left = np.searchsorted(piece, piece, side="right") - np.arange(len(piece))
 
@@ -63,13 +58,18 @@ def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, _Text]]:
                 yield lang, _Text(raw, lang)
 
 
-def _cut(sequences: np.ndarray, counts: np.ndarray, ranges: int) -> pd.DataFrame:
-    """One automaton per range of prefixes. The first two words count as the prefix, as a single word can start a large part of all sequences."""
-    place = ((_pair(sequences[:, 0], sequences[:, 1]) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+def _ranges(values: np.ndarray, ranges: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Divide hashes into ranges: those that occur, and the places of their values."""
+    place = ((values >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(place, kind="stable")
     cuts = np.searchsorted(place[order], np.arange(ranges + 1))
     there = np.flatnonzero(np.diff(cuts))
-    parts = [order[cuts[i]:cuts[i + 1]] for i in there]
+    return there, [order[cuts[i]:cuts[i + 1]] for i in there]
+
+
+def _cut(sequences: np.ndarray, counts: np.ndarray, ranges: int) -> pd.DataFrame:
+    """One automaton per range of prefixes. The first two words count as the prefix, as a single word can start a large part of all sequences."""
+    there, parts = _ranges(_pair(sequences[:, 0], sequences[:, 1]), ranges)
     return pd.DataFrame({"range": there, "automaton": [CountAutomaton.build(sequences[x], counts[x]).packed() for x in parts]})
 
 
@@ -89,7 +89,7 @@ def _united(automata: DataFrame, lengths: list[int], at_least: int) -> DataFrame
 
 
 def _words_and_pairs(content: DataFrame, ranges: int, at_least: int) -> DataFrame:
-    """Frequent words and pairs, and the number of all words under the symbol of each language."""
+    """Frequent words and pairs."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n = [], 0
@@ -102,9 +102,7 @@ def _words_and_pairs(content: DataFrame, ranges: int, at_least: int) -> DataFram
             singles = np.column_stack([words, np.zeros(len(words), np.uint64)])
             return _cut(*summed(np.concatenate([sequences[paired], singles]), np.concatenate([counts[paired], often])), ranges)
 
-        totals: dict[str, int] = {}
-        for lang, text in _pieces(batches):
-            totals[lang] = totals.get(lang, 0) + len(text.symbols)
+        for _, text in _pieces(batches):
             held.append((text.symbols, np.where(text.left > 1, np.append(text.symbols[1:], np.uint64(0))[:len(text.symbols)], np.uint64(0))))
             n += len(text.symbols)
             if n > HELD:
@@ -112,9 +110,6 @@ def _words_and_pairs(content: DataFrame, ranges: int, at_least: int) -> DataFram
                 held, n = [], 0
         if n:
             yield flushed()
-        if totals:
-            names = np.array([[_language(lang), 0] for lang in totals], np.uint64)
-            yield _cut(*summed(names, np.array(list(totals.values()))), ranges)
 
     return _united(content.mapInPandas(count, "range int, automaton binary"), [2], at_least)
 
@@ -135,43 +130,62 @@ def _frequent_pairs(counted: DataFrame) -> np.ndarray:
 
 
 def _longer(content: DataFrame, table: np.ndarray, ranges: int) -> DataFrame:
-    """Automata of the sequences of three and four words whose pairs are all in the table, and the spelling of words in such pairs."""
+    """Three kinds of rows: automata of the sequences of three and four words whose pairs are all in the table, the
+    spelling of words in such pairs, and the number of all words per language."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, n = [], 0
-        spelled: dict[int, tuple[str, str]] = {}
+        held, n, totals = [], 0, {}
+        spelled: dict[str, dict[int, str]] = {}
 
-        def flushed() -> pd.DataFrame:
+        def flushed() -> Iterator[pd.DataFrame]:
             sequences = np.concatenate(held)
-            automata = _cut(*summed(sequences, np.ones(len(sequences), np.int64)), ranges) if len(sequences) else pd.DataFrame(columns=["range", "automaton"])
-            # nullable integers from the start: a detour through floating point would change the symbols
-            words = pd.DataFrame({"symbol": pd.array(np.array(list(spelled), np.uint64).view(np.int64), "Int64"),
-                                  "lang": [x for x, _ in spelled.values()], "word": [x for _, x in spelled.values()]})
-            return pd.concat([automata.astype({"range": "Int32"}), words])[["range", "automaton", "symbol", "lang", "word"]]
+            if len(sequences):
+                yield _cut(*summed(sequences, np.ones(len(sequences), np.int64)), ranges).assign(lang=None, symbols=None, words=None, n=0)
+            for lang, words in spelled.items():
+                symbols, written = np.array(list(words), np.uint64), list(words.values())
+                there, parts = _ranges(symbols, ranges)
+                yield pd.DataFrame({"range": there, "automaton": None, "lang": lang, "symbols": [symbols[x].tobytes() for x in parts],
+                                    "words": [" ".join([written[i] for i in x]) for x in parts], "n": 0})
 
         for lang, text in _pieces(batches):
-            spelled.setdefault(int(_language(lang)), (lang, None))
+            totals[lang] = totals.get(lang, 0) + len(text.symbols)
             if len(text.symbols) < 2:
                 continue
             bit = _pair(text.symbols[:-1], text.symbols[1:]) % np.uint64(TABLE)
             often = np.zeros(len(text.symbols) + LONGEST, bool)
             often[:len(bit)] = (table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool) & (text.left[:-1] > 1)
             used = np.flatnonzero(often[:len(text.symbols)] | np.append(False, often[:len(text.symbols) - 1]))
+            if not len(used):
+                continue
             symbols, index = np.unique(text.symbols[used], return_index=True)
+            known = spelled.setdefault(lang, {})
             for symbol, i in zip(symbols.tolist(), used[index].tolist(), strict=True):
-                if symbol not in spelled:
-                    spelled[symbol] = lang, text.words.data[text.words.starts[i]:text.words.ends[i]].tobytes().decode()
+                if symbol not in known:
+                    known[symbol] = text.words.data[text.words.starts[i]:text.words.ends[i]].tobytes().decode()
             at = np.flatnonzero(often[:-1] & often[1:])
             held.append(text.sequences(at, 3 + often[at + 2]))
             n += len(at)
-            if n > HELD or len(spelled) > HELD // 8:
-                yield flushed()
+            if n > HELD or sum(map(len, spelled.values())) > HELD:
+                yield from flushed()
                 held, n, spelled = [], 0, {}
-        if spelled:
-            held.append(np.zeros((0, LONGEST), np.uint64))
-            yield flushed()
+        if held:
+            yield from flushed()
+        if totals:
+            yield pd.DataFrame({"range": -1, "automaton": None, "lang": list(totals), "symbols": None, "words": None, "n": list(totals.values())})
+
+    return content.mapInPandas(count, "range int, automaton binary, lang string, symbols binary, words string, n long")
+
+
+def _spelled(mapped: DataFrame) -> DataFrame:
+    """Language and spelling of each symbol."""
+
+    def once(rows: pd.DataFrame) -> pd.DataFrame:
+        found = {symbol: (lang, word) for lang, symbols, words in zip(rows["lang"], rows["symbols"], rows["words"], strict=True)
+                 for symbol, word in zip(np.frombuffer(symbols, np.int64).tolist(), words.split(" "), strict=True)}
+        return pd.DataFrame([(symbol, *of) for symbol, of in found.items()], columns=["symbol", "lang", "word"])
 
-    return content.mapInPandas(count, "range int, automaton binary, symbol long, lang string, word string")
+    return mapped.where("symbols is not null").select("range", "lang", "symbols", "words").groupBy("range").applyInPandas(
+        once, "symbol long, lang string, word string")
 
 
 def _part_counts(candidates: DataFrame, counted: DataFrame, ranges: int) -> DataFrame:
@@ -206,12 +220,11 @@ def mine_phrases(docs: DataFrame, at_least: int = 30, top: int = 2000, covered:
     with ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` (all words of the language) and ``score``. Repeated rows count as often
     as they occur. Texts without words add nothing. Counts are exact; words are told apart by 64-bit hashes.
     """
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     content = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     short = stored(_words_and_pairs(content, ranges, at_least), "words-and-pairs")
     mapped = stored(_longer(content, _frequent_pairs(short), ranges), "longer-sequences")
-    longer = stored(_united(mapped.where("range is not null").select("range", "automaton"), [3, 4], at_least), "longer-counts")
-    spelled = mapped.where("symbol is not null").groupBy("symbol").agg(F.max("lang").alias("lang"), F.max("word").alias("word"))
+    longer = stored(_united(mapped.where("automaton is not null").select("range", "automaton"), [3, 4], at_least), "longer-counts")
 
     counted = short.union(longer)
     candidates = counted.where("w2 <> 0")
@@ -224,10 +237,10 @@ def mine_phrases(docs: DataFrame, at_least: int = 30, top: int = 2000, covered:
 
     score = F.expr("(2000000 * cast(count as decimal(20, 0))) div (cast(l as decimal(20, 0)) + r)")
     scored = _part_counts(stays, counted, ranges).groupBy(*COLUMNS, "count").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    words = scored.select("*", F.posexplode(F.array(*COLUMNS)).alias("place", "symbol")).where("symbol <> 0").join(spelled, "symbol")
+    words = scored.select("*", F.posexplode(F.array(*COLUMNS)).alias("place", "symbol")).where("symbol <> 0").join(_spelled(mapped), "symbol")
     phrases = words.groupBy(*COLUMNS, "count", "cut").agg(
         F.first("lang").alias("lang"), F.expr("array_join(transform(array_sort(collect_list(struct(place, word))), x -> x.word), ' ')").alias("phrase"))
-    totals = short.where("w2 = 0").join(spelled.where("word is null"), F.col("w1") == F.col("symbol")).select("lang", F.col("count").alias("n"))
+    totals = mapped.where("n > 0").groupBy("lang").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = phrases.select("lang", "phrase", F.col("count").alias("a"), "cut.l", "cut.r", "cut.score").withColumn(
         "rank", F.row_number().over(order)).where(F.col("rank") <= top)
