@@ -106,8 +106,8 @@ def test_shingle_links(docs, texts, monkeypatch):
                 if a and b and 100 * len(a & b) >= 85 * len(a | b):
                     lowest[i] = lowest[j] = min(lowest[i], lowest[j])
     expected = {i: (len(s), lowest[i]) for i, s in sets.items()}
-    for block in (256, 1):  # the latter makes every partition a large one
-        monkeypatch.setattr(shingle_join, "BLOCK", block)
+    for room in (1 << 20, 100):  # the latter cuts partitions into parts
+        monkeypatch.setattr(shingle_join, "ROOM", room)
         assert {i: (r["n_shingles"], r["component_id"]) for i, r in rows(shingle_join.join_similar(docs, 4, 85)).items()} == expected
 
 
@@ -115,8 +115,8 @@ def test_chain_of_links(spark, monkeypatch):
     """Neighbours are similar, ends are not; a gap parts the chain in two."""
     words = [f"w{i}" for i in range(700)]
     chain = spark.createDataFrame([(i, " ".join(words[6 * i:6 * i + 100])) for i in range(90) if i not in (50, 51)], "doc_id long, text string")
-    for block in (256, 16, 1):
-        monkeypatch.setattr(shingle_join, "BLOCK", block)
+    for room in (1 << 20, 3000):
+        monkeypatch.setattr(shingle_join, "ROOM", room)
         found = rows(shingle_join.join_similar(chain, 4, 85))
         assert {i: r["component_id"] for i, r in found.items()} == {i: 0 if i < 50 else 52 for i in found}
 
