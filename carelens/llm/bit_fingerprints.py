@@ -94,7 +94,7 @@ def close_fingerprints(distinct: DataFrame, distance: int, segments: int) -> Dat
         return F.lit(segment << 40) + value
 
     cuts = _segments(distance, segments)
-    values = [F.shiftrightunsigned("fingerprint", start).bitwiseAND(F.lit((1 << width) - 1)) for start, width, _ in cuts]
+    values = [F.shiftrightunsigned("fingerprint", start).bitwiseAND(F.lit((1 << width) - 1 if width < BITS else -1)) for start, width, _ in cuts]
     own = F.array(*[key(i, value) for i, value in enumerate(values)])
     near = F.array(*[key(i, value.bitwiseXOR(F.lit(mask))) for i, (value, (_, width, radius)) in enumerate(zip(values, cuts, strict=True))
                      for mask in _ball(width, radius)])

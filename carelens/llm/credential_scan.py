@@ -123,23 +123,26 @@ def hide_credentials(docs: DataFrame, reach: int = 300, mask: str = "[hidden]")
     Spans that overlap are hidden together. ``n_chars``, where there is such a column, follows a changed text.
     """
     found = _reported(docs, reach).where("spans <> ''").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("reported").alias("_spans")).distinct()
+        F.col("doc_id").alias("found_id"), "text_key", F.col("reported").alias("spans")).distinct()
+    # the caller's columns stay in one struct, so they can have any name
+    document = docs.select(F.struct("*").alias("document"))
+    text = F.col("document.text")
 
     def hide(seen: F.Column, span: F.Column) -> F.Column:
         """`seen` holds the text written so far and how far the original is used up."""
-        between = F.substring("text", seen["at"] + 1, span["start"] - seen["at"])
+        between = F.substring(text, seen["at"] + 1, span["start"] - seen["at"])
         return F.struct(
             F.when(span["start"] < seen["at"], seen["text"]).otherwise(F.concat(seen["text"], between, F.lit(mask))).alias("text"),
             F.greatest(seen["at"], span["end"]).alias("at"))
 
-    hidden = F.aggregate("_spans", F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")), hide,
-                         lambda seen: F.concat(seen["text"], F.substring("text", seen["at"] + 1, F.length("text"))))
-    changed = F.col("_spans").isNotNull()
-    new = {"text": F.when(changed, hidden).otherwise(F.col("text"))}
+    hidden = F.aggregate("spans", F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")), hide,
+                         lambda seen: F.concat(seen["text"], F.substring(text, seen["at"] + 1, F.length(text))))
+    changed = F.col("spans").isNotNull()
+    new = {"text": F.when(changed, hidden).otherwise(text)}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(changed, F.length(hidden).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_key"]), "left").select(
-        *[new[c].alias(c) if c in new else docs[c] for c in docs.columns])
+        new["n_chars"] = F.when(changed, F.length(hidden).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("document.n_chars"))
+    return document.join(found, F.col("document.doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64(text) == F.col("text_key")), "left").select(
+        *[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def document_credentials(spark: SparkSession, location: str) -> DataFrame:

@@ -92,11 +92,13 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     plain = docs.where("doc_id is not null").join(marked.select("doc_id"), "doc_id", "left_anti")
 
     stays = judged.where("kept")
-    stays = stays.join(repeated, "doc_id", "left_semi").union(stays.where("doc_id is null")).distinct().select(F.col("doc_id").alias("_keep_id"), "text_sha256")
+    stays = stays.join(repeated, "doc_id", "left_semi").union(stays.where("doc_id is null")).distinct().select(F.col("doc_id").alias("keep_id"), "text_sha256")
     unclear = docs.join(repeated, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
-    one_each = unclear.withColumn("_text", F.coalesce("text", F.lit(""))).withColumn("_digest", sha256(normalised("_text"))).dropDuplicates(["doc_id", "_digest"])
-    kept = one_each.join(stays, F.col("doc_id").eqNullSafe(F.col("_keep_id")) & (F.col("_digest") == F.col("text_sha256")), "left_semi")
-    return plain.select(docs.columns).union(kept.select(docs.columns))
+    # the caller's columns stay in one struct, so they can have any name
+    one_each = unclear.select(F.struct("*").alias("document")).select("document", F.col("document.doc_id").alias("own_id"), sha256(
+        F.regexp_replace(F.coalesce("document.text", F.lit("")), f"{SPACE}+", " ")).alias("digest")).dropDuplicates(["own_id", "digest"])
+    kept = one_each.join(stays, F.col("own_id").eqNullSafe(F.col("keep_id")) & (F.col("digest") == F.col("text_sha256")), "left_semi")
+    return plain.select(docs.columns).union(kept.select("document.*"))
 
 
 def document_copies(spark: SparkSession, location: str) -> DataFrame:

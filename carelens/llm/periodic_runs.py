@@ -36,7 +36,7 @@ def _shifted(values: np.ndarray, by: int, beyond: int) -> np.ndarray:
 
 def _short_periods(words: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
     """Runs with periods below `SCALE`."""
-    found = []
+    found = [np.zeros((0, 3), np.int64)]
     for period in range(1, min(SCALE, len(words))):
         same = (words[period:] == words[:-period]) & (owner[period:] == owner[:-period])
         edges = np.flatnonzero(np.diff(np.concatenate([[False], same, [False]]).astype(np.int8)))

@@ -66,7 +66,7 @@ class QualityModel:
 
 
 def _sums(rows: DataFrame, weights: np.ndarray) -> dict[str, np.ndarray]:
-    """Loss, gradient and curvature summed over all rows, trusted and unlabelled apart, in one pass."""
+    """Sums over all rows in one pass: of all, the loss of calling them good, its gradient and curvature; of trusted ones, that loss, the features and the gradient."""
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         k = len(weights)
@@ -80,7 +80,9 @@ def _sums(rows: DataFrame, weights: np.ndarray) -> dict[str, np.ndarray]:
                 total[i, 0] += weight.sum()
                 total[i, 1] += (weight * loss).sum()
                 total[i, 2:2 + k] += (weight * p) @ x if i else weight @ x
-                if i:
+                if not i:
+                    total[i, 2 + k:2 + 2 * k] += (weight * p) @ x
+                else:
                     total[i, 2 + k:] += (x.T @ ((p * (1 - p))[:, None] * x)).ravel()
         yield pd.DataFrame({"part": [0, 1], "sums": list(total)})
 
@@ -97,7 +99,7 @@ def fit(rows: DataFrame, prior: float, rounds: int = 12, penalty: float = 1e-4)
     """Minimise the non-negative risk by Newton steps over all rows of features.
 
     ``rows`` holds the features and ``trusted``; every row counts as unlabelled, trusted ones also as good. With the
-    logistic loss the unbiased risk is convex; where its part for bad texts falls below zero, the step raises that part again.
+    logistic loss the unbiased risk is convex. Its part for bad texts is a difference; where that falls below zero, the step follows the gradient of this part alone, upwards.
     """
     k = len(FEATURES) + 1
     weights = np.zeros(k)
@@ -108,12 +110,14 @@ def fit(rows: DataFrame, prior: float, rounds: int = 12, penalty: float = 1e-4)
         n, loss = sums["all"][:2]
         if not n or not n_good:
             break
-        gradient = sums["all"][2:2 + k] / n - prior * good_mean + penalty * weights
+        bad_part = loss / n - prior * good_loss / n_good
+        if bad_part < 0:
+            gradient = prior * sums["trusted"][2 + k:2 + 2 * k] / n_good - sums["all"][2:2 + k] / n
+        else:
+            gradient = sums["all"][2:2 + k] / n - prior * good_mean + penalty * weights
         curvature = sums["all"][2 + k:].reshape(k, k) / n + penalty * np.eye(k)
         step = np.linalg.solve(curvature, gradient)
         step *= min(1, 5 / max(np.abs(step).max(), 1e-12))
-        if loss / n - prior * good_loss / n_good < 0:
-            step = -0.5 * step
         weights = weights - step
         if np.abs(step).max() < 1e-3:
             break
