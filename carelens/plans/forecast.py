@@ -15,7 +15,7 @@ from carelens.functions.columns import canonical_status
 from carelens.operators.versions import latest_version
 from carelens.plans.common import current_appointments
 from carelens.schema import COMPLETED, MISSED_STATUSES
-from carelens.session import output_path
+from carelens.session import output_path, shared_dir
 from carelens.sources.sinks import write_extract
 from carelens.sources.tables import ClinicTables, load_tables
 
@@ -73,7 +73,10 @@ def learn_miss_risk(t: ClinicTables, at: dt.date) -> PipelineModel:
     start = at - dt.timedelta(days=LEARNING_DAYS)
     outcomes = known_outcomes(t, at)
     rows = with_attendance(outcomes.where(F.col("appointment_date") >= F.lit(start)), outcomes.where(F.col("appointment_date") < F.lit(start)), start)
-    model = LogisticRegression(labelCol="missed", regParam=0.001, maxIter=50)
+    # every step of the fit reads the features again, so they are worked out once
+    shared_dir(rows.sparkSession)
+    rows = rows.select("missed", *FEATURES).checkpoint()
+    model = LogisticRegression(labelCol="missed", regParam=0.001, maxIter=15)
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), model]).fit(rows)
 
 
