@@ -7,7 +7,9 @@ is checked, on tables it was not written for. Each takes the folder holding the
 tables as ``<name>.parquet``.
 
 Events with an unknown user belong to no sequence and are left out of the
-per-user reports. Within one user, events are ordered by time (unknown time
+per-user reports. In the same way, orders without a customer or a date are no part of
+a customer's or month's figures, and line items without a supplier, an order or a branded
+part none of the supplier ranking or the brand pairs. Within one user, events are ordered by time (unknown time
 first) and then by every other column, so repeated event ids and exact
 re-deliveries still have one well-defined order.
 """
@@ -77,8 +79,11 @@ def monthly_order_growth(spark: SparkSession, location: str) -> DataFrame:
 
 
 def daily_event_totals(spark: SparkSession, location: str) -> DataFrame:
-    """Events per calendar day and the running total of events up to that day."""
-    ev = _read(spark, location, "events", "ts").filter(F.col("ts").isNotNull())
+    """Events per calendar day and the running total of events up to that day.
+
+    Events of unknown time come first, on a row without a day, so the last total counts every event.
+    """
+    ev = _read(spark, location, "events", "ts")
     daily = ev.groupBy(F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("events"))
     return running_total(daily, "day", "events", name="cumulative_events")
 
@@ -186,8 +191,8 @@ FROM p
 """
 
 DAILY_EVENT_TOTALS_SQL = """
-WITH d AS (SELECT ts::DATE AS day, count(*) AS events FROM events WHERE ts IS NOT NULL GROUP BY 1)
-SELECT day, events, sum(events) OVER (ORDER BY day) AS cumulative_events FROM d
+WITH d AS (SELECT ts::DATE AS day, count(*) AS events FROM events GROUP BY 1)
+SELECT day, events, sum(events) OVER (ORDER BY day NULLS FIRST) AS cumulative_events FROM d
 """
 
 USER_EVENT_TRAJECTORY_SQL = f"""

@@ -16,8 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelens.functions.columns import canonical_status
 from carelens.schema import APPOINTMENTS
-from carelens.sources.sinks import replace_partitions
-from carelens.streaming.common import read_stream, replace_touched, run_dir, stream_source
+from carelens.streaming.common import read_newest, read_stream, replace_touched, run_dir, stream_source, write_next
 from carelens.streaming.upsert import DEFAULT_BUCKETS, bucket_of
 
 CURRENT_SCHEMA = T.StructType([
@@ -51,7 +50,7 @@ def start_appointment_status_stream(spark: SparkSession, source: str, base: str,
         merged = replace_touched(spark, rows, f"{base}/current", CURRENT_SCHEMA, "bucket", ["appointment_id"])
         counts = merged.groupBy("bucket", F.to_date("appointment_date").alias("appointment_day"), "status").agg(
             F.count(F.lit(1)).alias("appointments"))
-        replace_partitions(counts.select(*COUNTS_SCHEMA.fieldNames()), f"{base}/counts", ["bucket"])
+        write_next(counts, f"{base}/counts", COUNTS_SCHEMA, "bucket")
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", f"{base}/checkpoint"))
@@ -61,7 +60,7 @@ def start_appointment_status_stream(spark: SparkSession, source: str, base: str,
 
 def read_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Current appointments per calendar day and canonical status."""
-    counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{base}/counts")
+    counts = read_newest(spark, f"{base}/counts", COUNTS_SCHEMA, "bucket")
     return counts.groupBy("appointment_day", "status").agg(F.sum("appointments").cast("long").alias("appointments"))
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelens.schema import TABLE_SCHEMAS
@@ -41,7 +41,7 @@ def run_dir(spark: SparkSession, job: str, location: str) -> str:
 
     Rerunning the job on the same source resumes from its checkpoint.
     """
-    return output_path(spark, location, "streams", job)
+    return output_path(spark, location, "stream-tables", job)
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -54,19 +54,44 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) ->
         return spark.createDataFrame([], schema)
 
 
+def _with_version(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("version", T.LongType()), T.StructField("slot", T.IntegerType())])
+
+
+def _newest(stored: DataFrame, partition: str) -> DataFrame:
+    return stored.groupBy(partition).agg(F.max("version").alias("version"))
+
+
+def read_newest(spark: SparkSession, path: str, schema: T.StructType, partition: str) -> DataFrame:
+    """The newest version of every partition of a table that `write_next` maintains."""
+    stored = read_table_or_empty(spark, path, _with_version(schema))
+    return stored.join(_newest(stored, partition), [partition, "version"], "left_semi").select(*schema.fieldNames())
+
+
+def write_next(rows: DataFrame, path: str, schema: T.StructType, partition: str) -> DataFrame:
+    """Write ``rows`` as the next version of the partitions they belong to, and return them.
+
+    Each partition has two slots that take turns, so a write only ever replaces the version before the newest one. A job stopped at
+    any moment leaves every partition's newest complete version readable, and the repeated batch merges into that.
+    """
+    stored = read_table_or_empty(rows.sparkSession, path, _with_version(schema))
+    version = F.coalesce("version", F.lit(0)) + 1
+    following = (rows.select(*schema.fieldNames()).join(_newest(stored, partition), partition, "left")
+                 .withColumn("version", version).withColumn("slot", (F.col("version") % 2).cast("int"))
+                 .select(*_with_version(schema).fieldNames()).checkpoint())
+    replace_partitions(following, path, [partition, "slot"])
+    return following.select(*schema.fieldNames())
+
+
 def replace_touched(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType,
                     partition: str, keys: list[str]) -> DataFrame:
     """Upsert ``rows`` into the table at ``path``, rewriting only the partitions they touch.
 
     Stored rows of the touched partitions whose keys reappear in ``rows`` are replaced;
-    the rest are kept. The merged partitions are checkpointed (lineage cut) before the
-    dynamic partition overwrite, so the write never reads files it is replacing.
-    Returns the checkpointed merged rows.
+    the rest are kept. Returns the merged rows of the touched partitions.
     """
-    stored = read_table_or_empty(spark, path, schema)
+    stored = read_newest(spark, path, schema, partition)
     touched = rows.select(partition).distinct()
     kept = (stored.join(touched, partition, "left_semi")
             .join(rows.select(*keys), keys, "left_anti"))
-    merged = kept.unionByName(rows.select(*schema.fieldNames())).checkpoint()
-    replace_partitions(merged, path, [partition])
-    return merged
+    return write_next(kept.unionByName(rows.select(*schema.fieldNames())), path, schema, partition)

@@ -19,7 +19,7 @@ from carelens.operators.periods import running_total
 from carelens.plans.common import current_appointments
 from carelens.schema import THERAPY_SESSIONS
 from carelens.sources.tables import ClinicTables, load_tables
-from carelens.streaming.common import read_stream, replace_touched, run_dir, stream_source
+from carelens.streaming.common import read_newest, read_stream, replace_touched, run_dir, stream_source
 
 PAIRS_SCHEMA = T.StructType([
     T.StructField("patient_id", T.LongType()),
@@ -53,7 +53,7 @@ def start_session_volume_stream(spark: SparkSession, source: str, t: ClinicTable
 
 def read_volume(spark: SparkSession, base: str) -> DataFrame:
     """Monthly rows from the maintained (month, patient) table."""
-    pairs = spark.read.schema(PAIRS_SCHEMA).parquet(f"{base}/pairs")
+    pairs = read_newest(spark, f"{base}/pairs", PAIRS_SCHEMA, "month")
     per = pairs.groupBy("month").agg(
         F.sum("sessions").cast("long").alias("monthly_sessions"), F.count(F.lit(1)).alias("unique_patients"),
         F.sum("score_sum").alias("_sum"), F.sum("score_count").alias("_cnt"))

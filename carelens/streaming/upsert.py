@@ -16,8 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carelens.functions.columns import canonical_status
 from carelens.operators.versions import latest_version
 from carelens.schema import APPOINTMENTS
-from carelens.sources.sinks import replace_partitions
-from carelens.streaming.common import read_stream, read_table_or_empty, run_dir, stream_source
+from carelens.streaming.common import read_newest, read_stream, run_dir, stream_source, write_next
 
 CURRENT_COLUMNS = ["appointment_id", "patient_id", "therapist_id", "appointment_date", "status", "recorded_at"]
 TABLE_SCHEMA = T.StructType([*APPOINTMENTS.fields, T.StructField("bucket", T.IntegerType())])
@@ -34,16 +33,14 @@ def bucket_of(key: str, buckets: int) -> Column:
 def merge_appointments(spark: SparkSession, batch: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Upsert one batch of feed rows into the bucketed current table at ``table``.
 
-    Returns the merged rows of the touched buckets (checkpointed).
+    Returns the merged rows of the touched buckets.
     """
     incoming = batch.select(*CURRENT_COLUMNS).withColumn("status", canonical_status("status"))
     incoming = incoming.withColumn("bucket", bucket_of("appointment_id", buckets))
-    stored = read_table_or_empty(spark, table, TABLE_SCHEMA)
+    stored = read_newest(spark, table, TABLE_SCHEMA, "bucket")
     touched = stored.join(incoming.select("bucket").distinct(), "bucket", "left_semi")
     merged = latest_version(touched.unionByName(incoming), "appointment_id", "recorded_at")
-    merged = merged.select(*TABLE_SCHEMA.fieldNames()).checkpoint()
-    replace_partitions(merged, table, ["bucket"])
-    return merged
+    return write_next(merged, table, TABLE_SCHEMA, "bucket")
 
 
 def start_appointment_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -67,7 +64,7 @@ def start_appointment_upsert(spark: SparkSession, source: str, table: str, check
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The merged current-appointments table without its bucket column."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*CURRENT_COLUMNS)
+    return read_newest(spark, table, TABLE_SCHEMA, "bucket").select(*CURRENT_COLUMNS)
 
 
 def appointment_upsert(spark: SparkSession, location: str) -> DataFrame:

@@ -8,16 +8,18 @@ leave the tables unchanged.
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from carelens.plans import clinical, feed, revenue
 from carelens.schema import APPOINTMENTS, INVOICES, THERAPY_SESSIONS
 from carelens.sources.tables import load_tables
-from carelens.streaming import appointment_status, monthly_revenue_stream, session_volume, upsert
+from carelens.streaming import appointment_status, common, monthly_revenue_stream, session_volume, upsert
 from carelens.streaming.common import stream_source
 from tests.sqlcheck import compare, mismatches
 
@@ -67,6 +69,34 @@ def test_upsert_survives_restart_and_replay(spark, located):
     assert not mismatches(_rows(upsert.read_current(spark, table)), _rows(expected))
 
 
+def test_stop_during_a_write_loses_nothing(spark, monkeypatch):
+    schema = T.StructType.fromDDL("id long, value long, part int")
+    table = f"{tempfile.mkdtemp(prefix='stopped-')}/table"
+    rows = lambda *r: spark.createDataFrame(r, schema)
+    upsert_rows = lambda new: common.replace_touched(spark, new, table, schema, "part", ["id"])
+    stored = lambda: sorted(_rows(common.read_newest(spark, table, schema, "part")))
+    upsert_rows(rows((1, 10, 0), (2, 20, 0), (3, 30, 1)))
+    upsert_rows(rows((4, 40, 0)))
+    before = [(1, 10, 0), (2, 20, 0), (3, 30, 1), (4, 40, 0)]
+    assert stored() == before
+
+    def stopped(df, path, partition_by):
+        """Ends where the old files of a partition are gone and the new ones have not arrived."""
+        for part, slot in df.select(*partition_by).distinct().collect():
+            shutil.rmtree(f"{path}/part={part}/slot={slot}", ignore_errors=True)
+        raise RuntimeError("stopped")
+
+    batch = rows((2, 21, 0), (5, 50, 1), (6, 60, 2))
+    with monkeypatch.context() as patch:
+        patch.setattr(common, "replace_partitions", stopped)
+        with pytest.raises(RuntimeError):
+            upsert_rows(batch)
+    assert stored() == before
+    for _ in range(2):
+        upsert_rows(batch)
+        assert stored() == [(1, 10, 0), (2, 21, 0), (3, 30, 1), (4, 40, 0), (5, 50, 1), (6, 60, 2)]
+
+
 def test_monthly_revenue_stream_matches_batch(spark, located):
     location, t = located
     work = tempfile.mkdtemp(prefix="revenue-")
