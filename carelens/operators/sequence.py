@@ -39,7 +39,7 @@ def _names(cols: str | Sequence[str]) -> list[str]:
 def sequence_context(df: DataFrame, entity: str | Sequence[str], bucket: str,
                      order: Sequence[Column | str], running: Mapping[str, Column] | None = None,
                      previous: Mapping[str, str] | None = None,
-                     position: str = "position", total: str | None = None) -> DataFrame:
+                     position: str = "position", total: str | None = None, parts: int | None = None) -> DataFrame:
     """Add each row's place in its entity's sequence.
 
     ``bucket`` names a non-NULL column whose ascending order agrees with the sequence
@@ -48,13 +48,19 @@ def sequence_context(df: DataFrame, entity: str | Sequence[str], bucket: str,
     ``running`` entry the inclusive running count of rows meeting its condition
     (bigint), and for each ``previous`` entry the named column's value on the
     preceding row of the entity (NULL on the first row). With ``total``, each row also
-    gets its entity's row count, summed from the per-bucket summary.
+    gets its entity's row count, summed from the per-bucket summary. ``parts`` sets in
+    how many partitions the buckets are dealt, for tables whose size is known.
     """
     running = dict(running or {})
     previous = dict(previous or {})
     ent = _names(entity)
     keys = [*ent, bucket]
-    w = Window.partitionBy(*keys).orderBy(*order)
+    # One column for entity and bucket, so that numbering, summary and join share a shuffle. It is never
+    # NULL itself, and NULLs inside it equal each other.
+    df = df.withColumn("_at", F.struct(*keys))
+    if parts:
+        df = df.repartition(parts, "_at")
+    w = Window.partitionBy("_at").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     local = df.withColumn("_p", F.row_number().over(w))
@@ -67,25 +73,25 @@ def sequence_context(df: DataFrame, entity: str | Sequence[str], bucket: str,
     aggs = [F.max("_p").alias("_n")]
     aggs += [F.max(f"_r{i}").alias(f"_rn{i}") for i in range(len(running))]
     aggs += [F.max_by(src, "_p").alias(f"_last{i}") for i, src in enumerate(previous.values())]
-    summary = local.groupBy(*keys).agg(*aggs)
+    summary = local.groupBy("_at").agg(*aggs).select("*", *[F.col("_at")[k].alias(k) for k in keys])
 
     wb = Window.partitionBy(*ent).orderBy(bucket)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     offsets = summary.select(
-        *keys,
+        "_at",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
         *[F.coalesce(F.sum(f"_rn{i}").over(before), F.lit(0)).alias(f"_roff{i}") for i in range(len(running))],
         *[F.lag(f"_last{i}").over(wb).alias(f"_bprev{i}") for i in range(len(previous))],
         *([F.sum("_n").over(Window.partitionBy(*ent)).alias(total)] if total else []),
     )
 
-    out = join_null_safe(local, offsets, keys)
+    out = local.join(offsets, "_at")
     out = out.withColumn(position, (F.col("_off") + F.col("_p")).cast("int"))
     for i, name in enumerate(running):
         out = out.withColumn(name, F.col(f"_roff{i}") + F.col(f"_r{i}"))
     for i, name in enumerate(previous):
         out = out.withColumn(name, F.when(F.col("_p") == 1, F.col(f"_bprev{i}")).otherwise(F.col(f"_v{i}")))
-    internal = {"_p", "_off", *[f"_{k}{i}" for k in ("r", "roff") for i in range(len(running))],
+    internal = {"_at", "_p", "_off", *[f"_{k}{i}" for k in ("r", "roff") for i in range(len(running))],
                 *[f"_{k}{i}" for k in ("v", "bprev") for i in range(len(previous))]}
     return out.drop(*[c for c in out.columns if c in internal and c not in df.columns])
 
@@ -119,7 +125,7 @@ def order_bucket(df: DataFrame, day_of: str, tiebreak: Sequence[str]) -> Column:
 def daily_sequence(df: DataFrame, entity: str | Sequence[str], day_of: str, tiebreak: Sequence[str],
                    running: Mapping[str, Column] | None = None,
                    previous: Mapping[str, str] | None = None, position: str = "position",
-                   total: str | None = None) -> DataFrame:
+                   total: str | None = None, parts: int | None = None) -> DataFrame:
     """``sequence_context`` ordered by (``day_of`` with NULLs first, *tiebreak).
 
     ``day_of`` may be a date or a timestamp; rows of one calendar day are ordered by
@@ -127,7 +133,7 @@ def daily_sequence(df: DataFrame, entity: str | Sequence[str], day_of: str, tieb
     """
     x = df.withColumn("_bucket", order_bucket(df, day_of, tiebreak))
     order = [F.col(day_of).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
-    return sequence_context(x, entity, "_bucket", order, running, previous, position, total).drop("_bucket")
+    return sequence_context(x, entity, "_bucket", order, running, previous, position, total, parts).drop("_bucket")
 
 
 def micros(ts: str | Column) -> Column:
@@ -156,7 +162,7 @@ def next_later(df: DataFrame, entity: str | Sequence[str], ts: str, name: str =
 
 def condition_runs(df: DataFrame, entity: str | Sequence[str], day_of: str, tiebreak: Sequence[str],
                    condition: Column, start_value: str, length: str = "length",
-                   start: str = "start", first_position: str = "first_position") -> DataFrame:
+                   start: str = "start", first_position: str = "first_position", parts: int | None = None) -> DataFrame:
     """Maximal runs of consecutive rows meeting ``condition`` in each entity's sequence.
 
     One row per run: the entity, ``length``, the run's first position and the
@@ -164,7 +170,7 @@ def condition_runs(df: DataFrame, entity: str | Sequence[str], day_of: str, tieb
     when their position minus the running count of such rows is equal.
     """
     ent = _names(entity)
-    seq = daily_sequence(df, ent, day_of, tiebreak, running={"_hits": condition}, position="_pos")
+    seq = daily_sequence(df, ent, day_of, tiebreak, running={"_hits": condition}, position="_pos", parts=parts)
     hits = seq.filter(condition).withColumn("_run", F.col("_pos") - F.col("_hits"))
     return hits.groupBy(*ent, "_run").agg(
         F.count(F.lit(1)).alias(length),

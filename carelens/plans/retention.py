@@ -218,7 +218,7 @@ def no_show_streaks(t: ClinicTables, as_of: dt.date = AS_OF) -> DataFrame:
     past = cur.filter(F.col("status").isin([COMPLETED, CANCELED, NO_SHOW])
                       & (F.to_date("appointment_date") <= F.lit(as_of)))
     runs = condition_runs(past, "patient_id", "appointment_date", ["appointment_id"],
-                          F.col("status").isin(list(MISSED_STATUSES)), "appointment_date")
+                          F.col("status").isin(list(MISSED_STATUSES)), "appointment_date", parts=t.parts("appointments"))
     best = F.max(F.struct(F.col("length"), -F.col("first_position"), F.col("start")))
     out = runs.groupBy("patient_id").agg(best.alias("_best"), F.count_if(F.col("length") >= 2).alias("streaks"))
     return out.select("patient_id", F.col("_best.length").cast("int").alias("longest_streak"),
