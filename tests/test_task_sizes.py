@@ -13,6 +13,7 @@ from carelens.sources import tables
 @pytest.mark.parametrize(("report", "name", "key"), [
     (clinical.severity_duration, "session_concerns", "session_id"),
     (retention.no_show_streaks, "appointments", "_at"),
+    (clinical.clinical_intensity, "session_concerns", "session_id"),
 ], ids=lambda value: getattr(value, "__name__", value))
 def test_partitions_follow_table_size(spark, data_dir, monkeypatch, capsys, report, name, key):
     monkeypatch.setattr(tables, "TASK_BYTES", 500)
