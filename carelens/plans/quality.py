@@ -23,6 +23,11 @@ def _known(df: DataFrame, key: str, flag: str) -> DataFrame:
     return df.select(key).distinct().withColumn(flag, F.lit(True))
 
 
+def _known_of(t: ClinicTables, name: str, key: str, flag: str) -> DataFrame:
+    """The same for a large table: its keys are looked up by hash, so the rows that are checked needn't be sorted."""
+    return _known(t.spread(name, getattr(t, name).select(key), key), key, flag).hint("shuffle_hash")
+
+
 def flag_rows(t: ClinicTables) -> dict[str, tuple[DataFrame, str]]:
     """Each checked raw table with an ``_issues`` array of (reason, detail) per row.
 
@@ -31,7 +36,7 @@ def flag_rows(t: ClinicTables) -> dict[str, tuple[DataFrame, str]]:
     de-duplicated key lists, so no row is multiplied or dropped.
     """
     a = (t.appointments
-         .join(_known(t.patients, "patient_id", "_pk"), "patient_id", "left")
+         .join(_known_of(t, "patients", "patient_id", "_pk"), "patient_id", "left")
          .join(_known(t.therapists, "therapist_id", "_tk"), "therapist_id", "left"))
     status = canonical_status("status")
     a = a.withColumn("_issues", F.array(
@@ -45,7 +50,7 @@ def flag_rows(t: ClinicTables) -> dict[str, tuple[DataFrame, str]]:
     s = t.therapy_sessions.withColumn("_issues", F.array(
         _issue(score.isNotNull() & ~score.between(SCORE_MIN, SCORE_MAX), "score_out_of_range", score)))
 
-    sessions = _known(t.therapy_sessions, "session_id", "_sk")
+    sessions = _known_of(t, "therapy_sessions", "session_id", "_sk")
     i = t.invoices.join(sessions, "session_id", "left").withColumn("_issues", F.array(
         _issue(F.col("_sk").isNull(), "unknown_session", F.col("session_id")),
         _issue(F.col("amount").isNull(), "bad_amount", F.col("amount")),

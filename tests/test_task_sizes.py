@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from carelens.plans import clinical, retention
+from carelens.plans import clinical, quality, retention
 from carelens.sources import tables
 
 
@@ -14,6 +14,7 @@ from carelens.sources import tables
     (clinical.severity_duration, "session_concerns", "session_id"),
     (retention.no_show_streaks, "appointments", "_at"),
     (clinical.clinical_intensity, "session_concerns", "session_id"),
+    (quality.quarantine_invalid_rows_of, "patients", "patient_id"),
 ], ids=lambda value: getattr(value, "__name__", value))
 def test_partitions_follow_table_size(spark, data_dir, monkeypatch, capsys, report, name, key):
     monkeypatch.setattr(tables, "TASK_BYTES", 500)
