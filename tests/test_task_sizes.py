@@ -15,6 +15,7 @@ from carelens.sources import tables
     (retention.no_show_streaks, "appointments", "_at"),
     (clinical.clinical_intensity, "session_concerns", "session_id"),
     (quality.quarantine_invalid_rows_of, "patients", "patient_id"),
+    (clinical.concern_frequency, "session_concerns", "session_id"),
 ], ids=lambda value: getattr(value, "__name__", value))
 def test_partitions_follow_table_size(spark, data_dir, monkeypatch, capsys, report, name, key):
     monkeypatch.setattr(tables, "TASK_BYTES", 500)
