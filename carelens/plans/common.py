@@ -79,7 +79,7 @@ def billed_sessions(t: ClinicTables, columns: tuple[str, ...] = ("patient_id",),
                     invoice_columns: tuple[str, ...] = ("billing_id", "session_id", "billing_date", "amount", "payment_status")) -> DataFrame:
     """Invoices joined (inner) to their session and its current appointment's ``columns``."""
     sessions = sessions_with_appointments(t, columns, ("session_id", "appointment_id"))
-    return t.invoices.select(*invoice_columns).join(sessions, "session_id")
+    return t.spread("invoices", t.invoices.select(*invoice_columns), "session_id").join(sessions, "session_id")
 
 
 def distinct_assignments(t: ClinicTables) -> DataFrame:

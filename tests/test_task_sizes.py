@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from carelens.plans import clinical, quality, retention
+from carelens.plans import clinical, quality, retention, revenue
 from carelens.sources import tables
 
 
@@ -16,6 +16,7 @@ from carelens.sources import tables
     (clinical.clinical_intensity, "session_concerns", "session_id"),
     (quality.quarantine_invalid_rows_of, "patients", "patient_id"),
     (clinical.concern_frequency, "session_concerns", "session_id"),
+    (revenue.therapist_revenue, "invoices", "session_id"),
 ], ids=lambda value: getattr(value, "__name__", value))
 def test_partitions_follow_table_size(spark, data_dir, monkeypatch, capsys, report, name, key):
     monkeypatch.setattr(tables, "TASK_BYTES", 500)
