@@ -73,7 +73,7 @@ def feed_quality_report(t: ClinicTables, late_days: int = 14) -> DataFrame:
     """
     a = t.appointments
     cols = a.columns
-    copies = a.repartition("appointment_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = t.spread("appointments", a, "appointment_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     status = canonical_status("status")
     late = F.col("recorded_at") > F.col("appointment_date") + F.make_interval(days=F.lit(late_days))
     per_appt = copies.groupBy("appointment_id").agg(

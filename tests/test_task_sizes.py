@@ -6,11 +6,12 @@ import re
 
 import pytest
 
-from carelens.plans import clinical, quality, retention, revenue
+from carelens.plans import clinical, feed, quality, retention, revenue
 from carelens.sources import tables
 
 
 @pytest.mark.parametrize(("report", "name", "key"), [
+    (feed.feed_quality_report, "appointments", "appointment_id"),
     (clinical.severity_duration, "session_concerns", "session_id"),
     (retention.no_show_streaks, "appointments", "_at"),
     (clinical.clinical_intensity, "session_concerns", "session_id"),
