@@ -67,8 +67,9 @@ def session_extract(t: ClinicTables) -> DataFrame:
     notes = t.therapy_sessions.select("session_id", "appointment_id", "date_completed", "progress_score")
     bills = t.invoices.select("billing_id", "session_id", F.col("amount").alias("billed_amount"),
                               "insurance_covered", "patient_copay", "payment_status")
-    rows = (_assigned(t).join(cur, ["patient_id", "therapist_id"])
-            .join(notes, "appointment_id", "left").join(bills, "session_id", "left"))
+    # names and other attributes come last, so that the shuffles before carry narrow rows
+    billed = cur.join(notes, "appointment_id", "left").join(bills, "session_id", "left")
+    rows = billed.join(_assigned(t), ["patient_id", "therapist_id"])
     return rows.select(*SESSION_EXTRACT_COLUMNS)
 
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from carelens.plans import clinical, feed, quality, retention, revenue
+from carelens.plans import clinical, extracts, feed, quality, retention, revenue
 from carelens.sources import tables
 
 
@@ -25,3 +25,10 @@ def test_partitions_follow_table_size(spark, data_dir, monkeypatch, capsys, repo
     assert t.parts(name) > spark.sparkContext.defaultParallelism
     report(t).explain()
     assert re.search(rf"hashpartitioning\({key}#\d+L?, {t.parts(name)}\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
+def test_extract_adds_attributes_last(spark, data_dir, capsys):
+    """Names would travel through the shuffles of the other joins otherwise."""
+    extracts.session_extract.run(spark, f"{data_dir}/sf0.001").explain()
+    top = next(line for line in capsys.readouterr().out.splitlines() if "Join" in line)
+    assert "therapist_id" in top
