@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from carelens.plans import clinical, extracts, feed, quality, retention, revenue
+from carelens.plans import clinical, common, dashboards, extracts, feed, quality, retention, revenue
 from carelens.sources import tables
 
 
@@ -32,3 +32,12 @@ def test_extract_adds_attributes_last(spark, data_dir, capsys):
     extracts.session_extract.run(spark, f"{data_dir}/sf0.001").explain()
     top = next(line for line in capsys.readouterr().out.splitlines() if "Join" in line)
     assert "therapist_id" in top
+
+
+def test_dashboards_reduce_the_feed_once(spark, data_dir, monkeypatch, tmp_path):
+    calls = []
+    latest = common.latest_version
+    monkeypatch.setattr(common, "latest_version", lambda *args: calls.append(args) or latest(*args))
+    done = dashboards.refresh_dashboards(tables.load_tables(spark, f"{data_dir}/sf0.001"), str(tmp_path))
+    assert done.count() == 11
+    assert len(calls) == 1
