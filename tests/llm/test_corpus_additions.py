@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter, defaultdict
@@ -12,6 +13,7 @@ from xxhash import xxh64_intdigest
 
 from carelens.llm import bit_fingerprints, credential_scan, exact_dedup, periodic_runs, phrases, quality_model, shingle_join
 from carelens.llm.count_automaton import CountAutomaton, summed
+from carelens.llm.shingles import shingle_sets
 
 TOKEN = 'token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"'  # made up
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -176,3 +178,10 @@ def test_a_text_of_megabytes_and_an_empty_table(spark, operator):
     if "component_id" in found[1]:
         assert [found[i].component_id for i in (1, 2, 3)] == [1, 1, 3]
     assert operator(docs.where("false")).count() == 0
+
+
+def test_order_of_words_in_shingles():
+    """Made-up texts of two words in every order, each one shingle."""
+    for width in range(2, 9):
+        raw = [" ".join(words).encode() for words in itertools.product("ab", repeat=width)]
+        assert len(np.unique(shingle_sets(raw, width)[0])) == 2 ** width
