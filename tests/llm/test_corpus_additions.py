@@ -142,6 +142,32 @@ def test_similar_sets_share_a_key():
             assert most == 0 or set(keys[owner == 0]) & set(keys[owner == 1])
 
 
+def test_similar_sets_share_first_hashes():
+    draw = np.random.default_rng(6)
+    for percent in (80, 85, 100):
+        for size in (1, 2, 7, 8, 9, 10, 30, 31, 100, 257):
+            for _ in range(40):
+                spare = size * 100 // percent - size
+                own = int(draw.integers(0, spare + 1))
+                # what only one set has comes first, which leaves the least room for common hashes
+                common, new = draw.integers(2**62, 2**63, size, np.uint64), draw.integers(1, 2**62, spare, np.uint64)
+                sets = [np.sort(np.concatenate([common, part])) for part in (new[:own], new[own:])]
+                firsts, shared = shingle_join.first_shingles(np.array([len(s) for s in sets]), percent)
+                assert len(np.intersect1d(*[s[:n] for s, n in zip(sets, firsts, strict=True)])) >= max(shared)
+
+
+def test_only_documents_with_common_text_are_dealt(spark, monkeypatch):
+    """A document of its own, or one that shares a short passage with others, needs no keys for the comparison."""
+    words = [f"w{i}" for i in range(6000)]
+    rows = [(i, " ".join(words[200 * i:200 * i + 180] + words[5900:5910])) for i in range(20)] + [(50, " ".join(words[:180])), (51, " "), (None, "w1 w2")]
+    dealt = []
+    candidates = shingle_join._candidates
+    monkeypatch.setattr(shingle_join, "_candidates", lambda docs, *rest: dealt.append(docs) or candidates(docs, *rest))
+    found = shingle_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).where("component_id < doc_id").collect()
+    assert [(row.doc_id, row.component_id) for row in found] == [(50, 0)]
+    assert sorted(row.doc_id for row in dealt[0].collect()) == [0, 50]
+
+
 def test_any_column_name_survives(spark):
     names = ("spans", "_spans", "_text", "_digest", "text_key", "document", "digest", "keep_id")
     rows = [(1, f"a {TOKEN}", *names), (1, f"a {TOKEN}", *names), (2, "b", *names), (None, "b", *names), (None, "c", *names), (None, "c", *names)]
