@@ -7,7 +7,7 @@ import re
 import pytest
 
 from carelens.plans import clinical, common, dashboards, extracts, feed, quality, retention, revenue
-from carelens.sources import tables
+from carelens.sources import deliveries, tables
 
 
 @pytest.mark.parametrize(("report", "name", "key"), [
@@ -27,6 +27,19 @@ def test_partitions_follow_table_size(spark, data_dir, monkeypatch, capsys, repo
     assert re.search(rf"hashpartitioning\({key}#\d+L?, {t.parts(name)}\), REPARTITION_BY_NUM", capsys.readouterr().out)
 
 
+def test_profile_follows_table_size(spark, data_dir, monkeypatch, capsys):
+    """Every different value of a column is counted, so a larger table needs more tasks."""
+    monkeypatch.setattr(tables, "TASK_BYTES", 500)
+    t = tables.load_tables(spark, f"{data_dir}/sf0.001")
+    profile = deliveries.column_profile(t, "appointments")
+    profile.explain()
+    assert t.parts("appointments") > spark.sparkContext.defaultParallelism
+    assert re.search(rf"hashpartitioning\(column_name#\d+, value#\d+, {t.parts('appointments')}\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    for row in profile.collect():
+        column = [r[0] for r in t.appointments.select(row.column_name).collect()]
+        assert (row.row_count, row.null_count, row.distinct_values) == (len(column), column.count(None), len(set(column) - {None}))
+
+
 def test_extract_adds_attributes_last(spark, data_dir, capsys):
     """Names would travel through the shuffles of the other joins otherwise."""
     extracts.session_extract.run(spark, f"{data_dir}/sf0.001").explain()
