@@ -12,6 +12,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from carelens.llm import bit_fingerprints, credential_scan, exact_dedup, periodic_runs, phrases, quality_model, shingle_join
+from carelens.llm.corpus import probably_among
 from carelens.llm.count_automaton import CountAutomaton, summed
 from carelens.llm.shingles import shingle_sets
 
@@ -168,6 +169,30 @@ def test_only_documents_with_common_text_are_dealt(spark, monkeypatch):
     assert sorted(row.doc_id for row in dealt[0].collect()) == [0, 50]
 
 
+def test_a_copy_with_a_text_of_its_own_keeps_its_links(spark):
+    """Id 5 has a copy of text 3 and another text, which only 9 resembles."""
+    words = [f"w{i}" for i in range(400)]
+    rows = [(3, " ".join(words[:100])), (5, " ".join(words[:100])), (5, " ".join(words[200:300])), (9, " ".join(words[200:301])), (12, " ".join(words[300:]))]
+    found = shingle_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in found} == {3: 3, 5: 3, 9: 3, 12: 12}
+
+
+def test_texts_are_not_shuffled_to_be_left_out(spark):
+    """However small the tables are that Spark broadcasts of itself."""
+    docs = spark.range(1000).selectExpr("id * 7 - 3000 as doc_id", "repeat('text ', 50) as text")
+    wanted = docs.where("doc_id % 5 = 0").select("doc_id")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = probably_among(docs, wanted)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert found.columns == docs.columns
+        assert sorted(row.doc_id for row in found.collect()) == sorted(row.doc_id for row in wanted.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_any_column_name_survives(spark):
     names = ("spans", "_spans", "_text", "_digest", "text_key", "document", "digest", "keep_id")
     rows = [(1, f"a {TOKEN}", *names), (1, f"a {TOKEN}", *names), (2, "b", *names), (None, "b", *names), (None, "c", *names), (None, "c", *names)]
