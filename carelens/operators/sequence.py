patient_risk_recent: number sessions from one shuffle of narrow rows

Symptom: patient_risk_recent shuffled six times its input. Most of it came from finding each patient's first and last sessions.
Evidence: The join of sessions to appointments ran twice for this, once to number rows and once to sum up their groups. Each row travelled with two copies of its patient and a nested key, and every group's offset went to the join.
Fix: Rows get the key after their shuffle, numbering and summary read the same shuffle, and only groups that hold one of the first or last sessions are joined. Partitions follow the size of therapy_sessions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1457 -> 816 s, shuffle 6.13 -> 4.11 GB, spill 0.01 -> 0.00 GB, read 1.04 -> 0.90 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 805 -> 369 MB; at 6 GB of input CPU 6149 -> 4791 s, shuffle 39.29 -> 26.72 GB, spill 0.28 -> 0.14 GB, read 6.27 -> 5.42 GB, longest task 33 -> 25 s, peak JVM execution memory of a task 805 -> 814 MB; with hot keys, at 1 GB of input CPU 1252 -> 1065 s, shuffle 5.98 -> 4.00 GB, spill 0.07 -> 0.00 GB, read 1.04 -> 0.89 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 805 -> 369 MB.

@@ -36,30 +36,36 @@ def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def sequence_context(df: DataFrame, entity: str | Sequence[str], bucket: str,
+def sequence_context(df: DataFrame, entity: str | Sequence[str], bucket: Sequence[Column],
                      order: Sequence[Column | str], running: Mapping[str, Column] | None = None,
                      previous: Mapping[str, str] | None = None,
-                     position: str = "position", total: str | None = None, parts: int | None = None) -> DataFrame:
+                     position: str = "position", total: str | None = None, parts: int | None = None,
+                     ends: int | None = None) -> DataFrame:
     """Add each row's place in its entity's sequence.
 
-    ``bucket`` names a non-NULL column whose ascending order agrees with the sequence
-    order (every row of an earlier bucket comes first), and ``order`` orders rows
-    within a bucket without ties. Adds ``position`` (1-based, int), for each
+    The ascending order of ``bucket``, NULLs first, agrees with the sequence order
+    (every row of an earlier bucket comes first), and ``order`` orders rows within a
+    bucket without ties. Adds ``position`` (1-based, int), for each
     ``running`` entry the inclusive running count of rows meeting its condition
     (bigint), and for each ``previous`` entry the named column's value on the
     preceding row of the entity (NULL on the first row). With ``total``, each row also
-    gets its entity's row count, summed from the per-bucket summary. ``parts`` sets in
-    how many partitions the buckets are dealt, for tables whose size is known.
+    gets its entity's row count, summed from the per-bucket summary; ``ends`` then
+    returns only the first and last so many rows of each entity. ``parts`` sets in how
+    many partitions the buckets are dealt, for tables whose size is known.
     """
     running = dict(running or {})
     previous = dict(previous or {})
     ent = _names(entity)
-    keys = [*ent, bucket]
+    steps = [f"_bucket{i}" for i in range(len(bucket))]
+
+    def deal(rows: DataFrame, by: Column | str) -> DataFrame:
+        return rows.repartition(parts, by) if parts else rows
+
     # One column for entity and bucket, so that numbering, summary and join share a shuffle. It is never
-    # NULL itself, and NULLs inside it equal each other.
-    df = df.withColumn("_at", F.struct(*keys))
-    if parts:
-        df = df.repartition(parts, "_at")
+    # NULL itself, and NULLs inside it equal each other. Dealt rows get it after their shuffle, which is
+    # narrower so. Without ``parts``, adaptive execution would put more of such rows into one task.
+    at = F.struct(*ent, *[value.alias(step) for step, value in zip(steps, bucket, strict=True)])
+    df = deal(df, at).withColumn("_at", at)
     w = Window.partitionBy("_at").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -73,20 +79,26 @@ def sequence_context(df: DataFrame, entity: str | Sequence[str], bucket: str,
     aggs = [F.max("_p").alias("_n")]
     aggs += [F.max(f"_r{i}").alias(f"_rn{i}") for i in range(len(running))]
     aggs += [F.max_by(src, "_p").alias(f"_last{i}") for i, src in enumerate(previous.values())]
-    summary = local.groupBy("_at").agg(*aggs).select("*", *[F.col("_at")[k].alias(k) for k in keys])
+    summary = local.groupBy("_at").agg(*aggs).select("*", "_at.*")
 
-    wb = Window.partitionBy(*ent).orderBy(bucket)
+    wb = Window.partitionBy(*ent).orderBy(*steps)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     offsets = summary.select(
-        "_at",
+        *ent, *steps,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
         *[F.coalesce(F.sum(f"_rn{i}").over(before), F.lit(0)).alias(f"_roff{i}") for i in range(len(running))],
         *[F.lag(f"_last{i}").over(wb).alias(f"_bprev{i}") for i in range(len(previous))],
         *([F.sum("_n").over(Window.partitionBy(*ent)).alias(total)] if total else []),
+        *(["_n"] if ends is not None else []),
     )
+    if ends is not None:  # buckets without a row to return need not travel to the join
+        offsets = offsets.filter((F.col("_off") < ends) | (F.col("_off") + F.col("_n") > F.col(total) - ends)).drop("_n")
 
-    out = local.join(offsets, "_at")
+    offsets = offsets.withColumn("_at", F.struct(*ent, *steps)).drop(*ent, *steps)
+    out = local.join(deal(offsets, "_at"), "_at")
     out = out.withColumn(position, (F.col("_off") + F.col("_p")).cast("int"))
+    if ends is not None:
+        out = out.filter((F.col(position) <= ends) | (F.col(position) > F.col(total) - ends))
     for i, name in enumerate(running):
         out = out.withColumn(name, F.col(f"_roff{i}") + F.col(f"_r{i}"))
     for i, name in enumerate(previous):
@@ -101,8 +113,8 @@ def sequence_context(df: DataFrame, entity: str | Sequence[str], bucket: str,
 ID_RANGE_BITS = 10
 
 
-def order_bucket(df: DataFrame, day_of: str, tiebreak: Sequence[str]) -> Column:
-    """An order-preserving bucket for the ordering (``day_of`` NULLs first, *tiebreak).
+def order_bucket(df: DataFrame, day_of: str, tiebreak: Sequence[str]) -> list[Column]:
+    """Order-preserving buckets for the ordering (``day_of`` NULLs first, *tiebreak).
 
     A timestamp is bucketed by its minute. A date is bucketed by the day and, when the
     first tie-break column is integral, by a range of that column's values, since rows
@@ -113,27 +125,27 @@ def order_bucket(df: DataFrame, day_of: str, tiebreak: Sequence[str]) -> Column:
     c = F.col(day_of)
     if isinstance(df.schema[day_of].dataType, T.TimestampType):
         # minutes since the epoch: local ones run backwards when clocks change
-        return F.struct(F.floor(F.unix_seconds(c) / 60))
+        return [F.floor(F.unix_seconds(c) / 60)]
     if isinstance(df.schema[day_of].dataType, T.TimestampNTZType):
-        return F.struct(day, F.coalesce(F.hour(c) * 60 + F.minute(c), F.lit(-1)))
+        return [F.unix_date(F.to_date(c)).cast("long") * 1440 + F.hour(c) * 60 + F.minute(c)]
     if tiebreak and isinstance(df.schema[tiebreak[0]].dataType, T.IntegralType):
         ids = F.shiftright(F.col(tiebreak[0]).cast("long"), ID_RANGE_BITS)
-        return F.struct(day, F.coalesce(ids, F.lit(-(2 ** 63)).cast("long")))
-    return day
+        return [day, ids]
+    return [day]
 
 
 def daily_sequence(df: DataFrame, entity: str | Sequence[str], day_of: str, tiebreak: Sequence[str],
                    running: Mapping[str, Column] | None = None,
                    previous: Mapping[str, str] | None = None, position: str = "position",
-                   total: str | None = None, parts: int | None = None) -> DataFrame:
+                   total: str | None = None, parts: int | None = None, ends: int | None = None) -> DataFrame:
     """``sequence_context`` ordered by (``day_of`` with NULLs first, *tiebreak).
 
     ``day_of`` may be a date or a timestamp; rows of one calendar day are ordered by
     the column itself, then by ``tiebreak``. Buckets come from ``order_bucket``.
     """
-    x = df.withColumn("_bucket", order_bucket(df, day_of, tiebreak))
     order = [F.col(day_of).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
-    return sequence_context(x, entity, "_bucket", order, running, previous, position, total, parts).drop("_bucket")
+    return sequence_context(df, entity, order_bucket(df, day_of, tiebreak), order, running, previous, position, total,
+                            parts, ends)
 
 
 def micros(ts: str | Column) -> Column:

@@ -144,12 +144,14 @@ def patient_risk(t: ClinicTables, miss_threshold: float = 25) -> DataFrame:
 def patient_risk_recent(t: ClinicTables, n: int = 3, miss_threshold: float = 25) -> DataFrame:
     """Risk per patient and therapist comparing the last ``n`` session scores with the first ``n``."""
     s = _scored_sessions(t, ("patient_id", "therapist_id"))
+    # with the score as last tie-break, all that the sequence does needs the same columns, and so a single shuffle
     seq = daily_sequence(s.select("patient_id", "session_id", "date_completed", "progress_score"),
-                         "patient_id", "date_completed", ["session_id"], position="_pos", total="_total")
+                         "patient_id", "date_completed", ["session_id", "progress_score"], position="_pos", total="_total",
+                         parts=t.parts("therapy_sessions"), ends=n)
     early = F.col("_pos") <= n
     late = F.col("_pos") > F.col("_total") - n
     score = F.col("progress_score")
-    ends = seq.filter(early | late).groupBy("patient_id").agg(
+    ends = seq.groupBy("patient_id").agg(
         rounded_mean(F.sum(F.when(early, score)), F.count(F.when(early, score))).alias("early_avg_score"),
         rounded_mean(F.sum(F.when(late, score)), F.count(F.when(late, score))).alias("recent_avg_score"))
     pairs = _patient_therapist_scores(t, s)

@@ -334,3 +334,23 @@ def test_daily_sequence_by_date_with_spread_ids(spark):
         for pos, r in enumerate(mine, start=1):
             want[r[3]] = (pos, mine[pos - 2][3] if pos > 1 else None)
     assert got == want
+
+
+@pytest.mark.parametrize("n", [1, 3])
+def test_daily_sequence_returns_the_ends_only(spark, n):
+    """Also of entities with few rows, and of rows without an entity, day or id."""
+    rnd = random.Random(8)
+    rows = [(rnd.choice([HOT, HOT, None, *range(1, 30)]),
+             None if rnd.random() < 0.1 else dt.date(2024, 1, 1) + dt.timedelta(days=rnd.randint(0, 9)),
+             rnd.randint(0, 3000) if rnd.random() > 0.05 else None, i) for i in range(300)]
+    df = spark.createDataFrame(rows, "entity long, day date, sid long, seq long")
+    found = daily_sequence(df, "entity", "day", ["sid", "seq"], total="total", ends=n).collect()
+    by = defaultdict(list)
+    for r in rows:
+        by[r[0]].append(r)
+    want = {}
+    for mine in by.values():
+        mine.sort(key=lambda r: (r[1] is not None, r[1] or dt.date.min, r[2] is not None, r[2] or 0, r[3]))
+        want |= {r[3]: (pos, len(mine)) for pos, r in enumerate(mine, start=1) if pos <= n or pos > len(mine) - n}
+    assert {r.seq: (r.position, r.total) for r in found} == want
+    assert len(found) == len(want)

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from carelens.plans import clinical, common, dashboards, extracts, feed, quality, retention, revenue
+from carelens.plans import clinical, common, dashboards, extracts, feed, progress, quality, retention, revenue
 from carelens.sources import deliveries, tables
 
 
@@ -54,3 +54,17 @@ def test_dashboards_reduce_the_feed_once(spark, data_dir, monkeypatch, tmp_path)
     done = dashboards.refresh_dashboards(tables.load_tables(spark, f"{data_dir}/sf0.001"), str(tmp_path))
     assert done.count() == 11
     assert len(calls) == 1
+
+
+@pytest.mark.parametrize("report", [progress.patient_risk_recent, retention.no_show_streaks])
+def test_sequences_shuffle_their_rows_once(spark, data_dir, capsys, report):
+    """Rows are numbered and their groups summed up from the same shuffle, in partitions that follow the table."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows what is used again
+    try:
+        report.run(spark, f"{data_dir}/sf0.001").explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning(struct(patient_id" in line]
+    assert all("REPARTITION_BY_NUM" in line for line in dealt)
+    assert ["ReusedExchange" in line for line in dealt] == [False, True]
