no_show_streaks: join offsets only to groups with a missed appointment

Symptom: no_show_streaks shuffled six times its input, most of it to number each patient's appointments.
Evidence: Appointments were shuffled twice with nested keys, and the offsets of 2.9 million groups went to a join that needed 0.5 million, as only missed appointments are read after it.
Fix: The sequence operator takes a condition for the rows to return and drops the offsets of groups without such a row before the join. Positions still count every row. The single shuffle of narrow rows came with the change before this one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1191 -> 799 s, shuffle 5.07 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 6447 -> 5009 s, shuffle 36.23 -> 18.65 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.92 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 864 -> 830 s, shuffle 4.76 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 570 -> 369 MB.

@@ -40,7 +40,7 @@ def sequence_context(df: DataFrame, entity: str | Sequence[str], bucket: Sequenc
                      order: Sequence[Column | str], running: Mapping[str, Column] | None = None,
                      previous: Mapping[str, str] | None = None,
                      position: str = "position", total: str | None = None, parts: int | None = None,
-                     ends: int | None = None) -> DataFrame:
+                     ends: int | None = None, only: Column | None = None) -> DataFrame:
     """Add each row's place in its entity's sequence.
 
     The ascending order of ``bucket``, NULLs first, agrees with the sequence order
@@ -50,8 +50,9 @@ def sequence_context(df: DataFrame, entity: str | Sequence[str], bucket: Sequenc
     (bigint), and for each ``previous`` entry the named column's value on the
     preceding row of the entity (NULL on the first row). With ``total``, each row also
     gets its entity's row count, summed from the per-bucket summary; ``ends`` then
-    returns only the first and last so many rows of each entity. ``parts`` sets in how
-    many partitions the buckets are dealt, for tables whose size is known.
+    returns only the first and last so many rows of each entity. ``only`` returns the
+    rows meeting it, with their places among all rows. ``parts`` sets in how many
+    partitions the buckets are dealt, for tables whose size is known.
     """
     running = dict(running or {})
     previous = dict(previous or {})
@@ -79,6 +80,7 @@ def sequence_context(df: DataFrame, entity: str | Sequence[str], bucket: Sequenc
     aggs = [F.max("_p").alias("_n")]
     aggs += [F.max(f"_r{i}").alias(f"_rn{i}") for i in range(len(running))]
     aggs += [F.max_by(src, "_p").alias(f"_last{i}") for i, src in enumerate(previous.values())]
+    aggs += [F.max(only).alias("_any")] if only is not None else []
     summary = local.groupBy("_at").agg(*aggs).select("*", "_at.*")
 
     wb = Window.partitionBy(*ent).orderBy(*steps)
@@ -90,8 +92,12 @@ def sequence_context(df: DataFrame, entity: str | Sequence[str], bucket: Sequenc
         *[F.lag(f"_last{i}").over(wb).alias(f"_bprev{i}") for i in range(len(previous))],
         *([F.sum("_n").over(Window.partitionBy(*ent)).alias(total)] if total else []),
         *(["_n"] if ends is not None else []),
+        *(["_any"] if only is not None else []),
     )
-    if ends is not None:  # buckets without a row to return need not travel to the join
+    # Buckets without a row to return need not travel to the join.
+    if only is not None:
+        local, offsets = local.filter(only), offsets.filter("_any").drop("_any")
+    if ends is not None:
         offsets = offsets.filter((F.col("_off") < ends) | (F.col("_off") + F.col("_n") > F.col(total) - ends)).drop("_n")
 
     offsets = offsets.withColumn("_at", F.struct(*ent, *steps)).drop(*ent, *steps)
@@ -137,7 +143,8 @@ def order_bucket(df: DataFrame, day_of: str, tiebreak: Sequence[str]) -> list[Co
 def daily_sequence(df: DataFrame, entity: str | Sequence[str], day_of: str, tiebreak: Sequence[str],
                    running: Mapping[str, Column] | None = None,
                    previous: Mapping[str, str] | None = None, position: str = "position",
-                   total: str | None = None, parts: int | None = None, ends: int | None = None) -> DataFrame:
+                   total: str | None = None, parts: int | None = None, ends: int | None = None,
+                   only: Column | None = None) -> DataFrame:
     """``sequence_context`` ordered by (``day_of`` with NULLs first, *tiebreak).
 
     ``day_of`` may be a date or a timestamp; rows of one calendar day are ordered by
@@ -145,7 +152,7 @@ def daily_sequence(df: DataFrame, entity: str | Sequence[str], day_of: str, tieb
     """
     order = [F.col(day_of).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
     return sequence_context(df, entity, order_bucket(df, day_of, tiebreak), order, running, previous, position, total,
-                            parts, ends)
+                            parts, ends, only)
 
 
 def micros(ts: str | Column) -> Column:
@@ -182,8 +189,9 @@ def condition_runs(df: DataFrame, entity: str | Sequence[str], day_of: str, tieb
     when their position minus the running count of such rows is equal.
     """
     ent = _names(entity)
-    seq = daily_sequence(df, ent, day_of, tiebreak, running={"_hits": condition}, position="_pos", parts=parts)
-    hits = seq.filter(condition).withColumn("_run", F.col("_pos") - F.col("_hits"))
+    seq = daily_sequence(df, ent, day_of, tiebreak, running={"_hits": condition}, position="_pos", parts=parts,
+                         only=condition)
+    hits = seq.withColumn("_run", F.col("_pos") - F.col("_hits"))
     return hits.groupBy(*ent, "_run").agg(
         F.count(F.lit(1)).alias(length),
         F.min("_pos").alias(first_position),

@@ -354,3 +354,14 @@ def test_daily_sequence_returns_the_ends_only(spark, n):
         want |= {r[3]: (pos, len(mine)) for pos, r in enumerate(mine, start=1) if pos <= n or pos > len(mine) - n}
     assert {r.seq: (r.position, r.total) for r in found} == want
     assert len(found) == len(want)
+
+
+def test_daily_sequence_returns_chosen_rows_in_their_places(events):
+    """Rows that are left out still count; a condition that is unknown leaves a row out."""
+    _, df = events
+    chosen = F.when(F.col("value") != 5, F.col("kind") == "hit")
+    rows = daily_sequence(df, "entity", "ts", ["seq"], running={"hits": F.col("kind") == "hit"}, previous={"prev_value": "value"})
+    some = daily_sequence(df, "entity", "ts", ["seq"], running={"hits": F.col("kind") == "hit"}, previous={"prev_value": "value"},
+                          only=chosen)
+    want = sorted(((r.seq, r.position, r.hits, r.prev_value) for r in rows.filter(chosen).collect()), key=str)
+    assert want and sorted(((r.seq, r.position, r.hits, r.prev_value) for r in some.collect()), key=str) == want
