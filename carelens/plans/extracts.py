@@ -67,9 +67,11 @@ def session_extract(t: ClinicTables) -> DataFrame:
     notes = t.therapy_sessions.select("session_id", "appointment_id", "date_completed", "progress_score")
     bills = t.invoices.select("billing_id", "session_id", F.col("amount").alias("billed_amount"),
                               "insurance_covered", "patient_copay", "payment_status")
-    # names and other attributes come last, so that the shuffles before carry narrow rows
-    billed = cur.join(notes, "appointment_id", "left").join(bills, "session_id", "left")
-    rows = billed.join(_assigned(t), ["patient_id", "therapist_id"])
+    # Bills are joined to notes first: appointments without a note have no session_id and would all meet in one task.
+    billed = notes.join(t.spread("invoices", bills, "session_id"), "session_id", "left")
+    # Names and other attributes come last, so that the shuffles before carry narrow rows. Assignments are few beside
+    # the appointments and differ in these keys, so a task looks them up by hash and need not sort its appointments.
+    rows = cur.join(billed, "appointment_id", "left").join(_assigned(t).hint("shuffle_hash"), ["patient_id", "therapist_id"])
     return rows.select(*SESSION_EXTRACT_COLUMNS)
 
 

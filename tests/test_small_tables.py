@@ -41,6 +41,17 @@ def test_session_extract_needs_the_assigned_therapist(small):
     assert list(map(tuple, rows)) == [(1, 7, 10, 100, 500)]
 
 
+def test_session_extract_keeps_visits_without_note_or_bill(spark, small):
+    frames = dict(small.items()) | {name: spark.createDataFrame(rows, TABLE_SCHEMAS[name]) for name, rows in {
+        "appointments": [(n, 1, 7, DAY, "Completed", DAY) for n in (20, 21, 22, 23)],
+        # none for 20; that of 21 has no bill; that of 22 has two
+        "therapy_sessions": [(201, 21, None, None), (202, 22, DAY.date(), 5), (203, 23, DAY.date(), 5)],
+        "invoices": [(n, session, DAY.date(), None, None, None, None) for n, session in ((1, 202), (2, 202), (3, 203), (4, 999))],
+    }.items()}
+    rows = extracts.session_extract(tables_from_frames(frames)).select("appointment_id", "session_id", "billing_id").collect()
+    assert sorted(map(tuple, rows), key=str) == [(20, None, None), (21, 201, None), (22, 202, 1), (22, 202, 2), (23, 203, 3)]
+
+
 def test_retention_labels_follow_the_given_thresholds(small):
     ten_days_later = DAY.date() + dt.timedelta(10)
     label = lambda *limits: {r.retention_status for r in retention.patient_churn(small, ten_days_later, *limits).collect()}

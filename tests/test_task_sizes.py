@@ -47,6 +47,14 @@ def test_extract_adds_attributes_last(spark, data_dir, capsys):
     assert "therapist_id" in top
 
 
+def test_extract_joins_bills_to_notes(spark, data_dir, capsys):
+    """Appointments without a note have no session_id; joined by it, they would all meet in one task."""
+    extracts.session_extract.run(spark, f"{data_dir}/sf0.001").explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert "ShuffledHashJoin [patient_id" in joins[0]  # looks assignments up; appointments stay unsorted
+    assert "[appointment_id" in joins[1] and "[session_id" in joins[2]
+
+
 def test_dashboards_reduce_the_feed_once(spark, data_dir, monkeypatch, tmp_path):
     calls = []
     latest = common.latest_version
